@@ -1,17 +1,33 @@
 """Typed access to members of JSON event values.
 
-Topic values are parsed once into a Variant.  A member is read as a column
+Topic values are parsed once into a Variant, and each member a job needs is
+extracted once, together with its JSON type (``STRING``, ``BIGINT``,
+``VOID`` for a JSON null, null when absent).  A member is read as a column
 only when its JSON type fits: a string line number is not an integer, and a
-number is not a string.  Absent members and JSON nulls both read as null;
-:func:`member_present` and :func:`member_is_null` tell them apart.
+number is not a string.
+
+Parsed objects and members are produced as the output of a one-row
+generator.  Filters on them then cannot be pushed below the parse and
+inlined, so the value is parsed and each member extracted exactly once per
+record however many checks read them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_INTEGRAL_DECIMAL = "^DECIMAL\\(\\d+,0\\)$"
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` as generator output: evaluated once per row, and a
+    boundary that filters and projections above cannot inline through."""
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
 
 
 def is_utf8(value: Column) -> Column:
@@ -23,43 +39,59 @@ def parse_object(value: Column) -> Column:
     text = value.cast("string")
     parsed = F.try_parse_json(text)
     return F.when(is_utf8(value) & F.ltrim(text).startswith("{")
-                  & (F.schema_of_variant(parsed).startswith("OBJECT")), parsed)
+                  & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
-def _member(var: Column, name: str) -> Column:
-    return F.variant_get(var, f"$['{name}']", "variant")
+def with_object(records: DataFrame) -> DataFrame:
+    """Add ``obj``, the record's value as a Variant when it is one object."""
+    return computed_once(records, obj=parse_object(F.col("value")))
 
 
-def json_type(var: Column, name: str) -> Column:
-    """``STRING``, ``BIGINT``, ``VOID`` (JSON null) ...; null when absent."""
-    return F.schema_of_variant(_member(var, name))
+def with_members(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add ``m_<name>`` (the member as a Variant) and ``t_<name>`` (its JSON
+    type) for each name; needs ``obj``."""
+    names = list(dict.fromkeys(names))
+    members = computed_once(df, **{f"m_{n}": F.variant_get(F.col("obj"), f"$['{n}']", "variant")
+                                   for n in names})
+    return computed_once(members, **{f"t_{n}": F.schema_of_variant(F.col(f"m_{n}")) for n in names})
 
 
-def member_present(var: Column, name: str) -> Column:
-    return _member(var, name).isNotNull()
+def json_type(name: str) -> Column:
+    return F.col(f"t_{name}")
 
 
-def member_is_null(var: Column, name: str) -> Column:
-    return F.coalesce(json_type(var, name) == "VOID", F.lit(False))
+def present(name: str) -> Column:
+    """The member exists (a JSON null counts as present)."""
+    return json_type(name).isNotNull()
 
 
-def is_string(var: Column, name: str) -> Column:
-    return F.coalesce(json_type(var, name) == "STRING", F.lit(False))
+def is_string(name: str) -> Column:
+    return F.coalesce(json_type(name) == "STRING", F.lit(False))
 
 
-def is_integer(var: Column, name: str) -> Column:
-    t = json_type(var, name)
-    return F.coalesce(t.isin(*INTEGER_TYPES) | t.rlike("^DECIMAL\\(\\d+,0\\)$"), F.lit(False))
+def is_integer(name: str) -> Column:
+    t = json_type(name)
+    return F.coalesce(t.isin(*INTEGER_TYPES) | t.rlike(_INTEGRAL_DECIMAL), F.lit(False))
 
 
-def string_member(var: Column, name: str) -> Column:
+def is_number(name: str) -> Column:
+    t = json_type(name)
+    return F.coalesce(t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
+                      F.lit(False))
+
+
+def string_member(name: str) -> Column:
     """The member when it is a JSON string, else null."""
-    return F.when(is_string(var, name), F.variant_get(var, f"$['{name}']", "string"))
+    return F.when(is_string(name), F.variant_get(F.col(f"m_{name}"), "$", "string"))
 
 
-def int_member(var: Column, name: str) -> Column:
+def int_member(name: str) -> Column:
     """The member when it is a JSON integer that fits an int, else null."""
-    return F.when(is_integer(var, name), F.try_variant_get(var, f"$['{name}']", "int"))
+    return F.when(is_integer(name), F.try_variant_get(F.col(f"m_{name}"), "$", "int"))
+
+
+def number_member(name: str) -> Column:
+    return F.when(is_number(name), F.try_variant_get(F.col(f"m_{name}"), "$", "double"))
 
 
 def member_names(value: Column) -> Column:

@@ -70,9 +70,10 @@ MINIMUM_ZERO = ("line_start", "line_end", "col_start", "col_end", "loc", "num_no
 RFC3339 = r"^\d{4}-\d{2}-\d{2}[Tt](\d{2}):(\d{2}):(\d{2})(\.\d+)?([Zz]|[+-](\d{2}):(\d{2}))\z"
 
 
-def with_variant(records: DataFrame) -> DataFrame:
-    """Add ``obj``: the value as a Variant when it is one JSON object."""
-    return records.withColumn("obj", J.parse_object(F.col("value")))
+def with_members(records: DataFrame, names) -> DataFrame:
+    """Records with ``obj`` and, for each name, the member and its JSON type,
+    each computed once per record (see :mod:`cpgspark.functions.jsonfields`)."""
+    return J.with_members(J.with_object(records), names)
 
 
 def key_text(key: Column) -> Column:
@@ -82,63 +83,61 @@ def key_text(key: Column) -> Column:
 # ------------------------------------------------------------------ decoding
 def decode_events(records: DataFrame) -> DataFrame:
     """Typed envelope of every record, with its key, position and members."""
-    v = with_variant(records)
+    v = with_members(records, ENVELOPE)
     obj = F.col("obj")
     return v.select(
         *POSITION, key_text(F.col("key")).alias("key"),
         obj.isNotNull().alias("is_object"),
         F.when(obj.isNotNull(), J.member_names(F.col("value"))).alias("members"),
-        *[J.string_member(obj, m).alias(m) for m in ENVELOPE])
+        *[J.string_member(m).alias(m) for m in ENVELOPE])
 
 
 def event_times(records: DataFrame) -> DataFrame:
     """Every record's event timestamp text and its parsed UTC instant."""
-    v = with_variant(records)
-    ts = J.string_member(F.col("obj"), "event_timestamp")
+    v = with_members(records, ["event_timestamp"])
+    ts = J.string_member("event_timestamp")
     return v.select(*POSITION, ts.alias("event_timestamp"),
                     parse_event_time(ts).alias("event_time"))
 
 
 # ---------------------------------------------------------------- validation
+METADATA_COLUMNS = ("file_path", "file_hash", "language", "loc", "num_nodes", "num_edges",
+                    "repo", "repo_commit", "schema_version", "event_timestamp")
+_INT_MEMBERS = {"loc", "num_nodes", "num_edges", "line_start", "line_end", "col_start", "col_end"}
+
+
 def metadata_checks() -> Column:
-    """The metadata consumer's thirteen checks on a record with ``obj``."""
-    obj = F.col("obj")
-    path = J.string_member(obj, "file_path")
-    hash_ = J.string_member(obj, "file_hash")
+    """The metadata consumer's thirteen checks (needs the metadata members)."""
+    path = J.string_member("file_path")
+    hash_ = J.string_member("file_hash")
     ok = [
-        obj.isNotNull(),
-        J.string_member(obj, "schema_version") == "v1",
+        J.string_member("schema_version") == "v1",
         path.isNotNull(),
         path == key_text(F.col("key")),
-        J.string_member(obj, "event_timestamp").isNotNull(),
-        J.string_member(obj, "repo_commit").isNotNull(),
+        J.string_member("event_timestamp").isNotNull(),
+        J.string_member("repo_commit").isNotNull(),
         hash_.isNotNull(),
         hash_.rlike(HASH_PATTERN),
-        J.string_member(obj, "language") == "python",
+        J.string_member("language") == "python",
     ]
     for m in ("loc", "num_nodes", "num_edges"):
-        ok.append(J.int_member(obj, m) >= 0)
-    cond = ok[0]
-    for c in ok[1:]:
+        ok.append(J.int_member(m) >= 0)
+    cond = F.col("obj").isNotNull()
+    for c in ok:
         cond = cond & F.coalesce(c, F.lit(False))
     return F.coalesce(cond, F.lit(False))
 
 
-METADATA_COLUMNS = ("file_path", "file_hash", "language", "loc", "num_nodes", "num_edges",
-                    "repo", "repo_commit", "schema_version", "event_timestamp")
-_INT_MEMBERS = {"loc", "num_nodes", "num_edges", "line_start", "line_end", "col_start", "col_end"}
-
-
-def typed_member(obj: Column, name: str) -> Column:
-    return J.int_member(obj, name) if name in _INT_MEMBERS else J.string_member(obj, name)
+def typed_member(name: str) -> Column:
+    """The member read as its store column type; a wrong JSON type is null."""
+    return J.int_member(name) if name in _INT_MEMBERS else J.string_member(name)
 
 
 def valid_metadata(metadata_records: DataFrame) -> DataFrame:
     """Metadata events that pass every check; the rest are dropped."""
-    v = with_variant(metadata_records)
+    v = with_members(metadata_records, METADATA_COLUMNS)
     return v.where(metadata_checks()).select(
-        "partition", "offset",
-        *[typed_member(F.col("obj"), m).alias(m) for m in METADATA_COLUMNS])
+        "partition", "offset", *[typed_member(m).alias(m) for m in METADATA_COLUMNS])
 
 
 def _rfc3339(ts: Column) -> Column:
@@ -153,91 +152,99 @@ def _rfc3339(ts: Column) -> Column:
                       & offset_ok, F.lit(False))
 
 
-def contract_violations(topic: str) -> Column:
-    """Sorted, distinct rule names a record of ``topic`` breaks."""
+def _violations(topic: str) -> Column:
+    """Sorted, distinct rule names a record of ``topic`` breaks (needs the
+    members of the topic's contract)."""
     rules = EVENT_CONTRACTS[topic]
-    obj = F.col("obj")
     checks = []
     for name, (jtype, nullable, required) in rules.items():
-        t = J.json_type(obj, name)
-        present = t.isNotNull()
+        t = J.json_type(name)
+        present = J.present(name)
         if required:
             checks.append(F.when(~present, F.lit(f"required:{name}")))
-        good = (t == "STRING") if jtype == "string" else J.is_integer(obj, name)
+        good = J.is_string(name) if jtype == "string" else J.is_integer(name)
         if nullable:
-            good = good | (t == "VOID")
-        checks.append(F.when(present & ~F.coalesce(good, F.lit(False)), F.lit(f"type:{name}")))
+            good = good | F.coalesce(t == "VOID", F.lit(False))
+        checks.append(F.when(present & ~good, F.lit(f"type:{name}")))
         if name in PATTERN_MEMBERS:
-            s = J.string_member(obj, name)
+            s = J.string_member(name)
             checks.append(F.when(s.isNotNull() & ~s.rlike(PATTERN_MEMBERS[name]),
                                  F.lit(f"pattern:{name}")))
         if name in MINIMUM_ZERO:
-            numeric = t.isin(*J.INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE")
-            value = F.try_variant_get(obj, f"$['{name}']", "double")
-            checks.append(F.when(present & numeric & (value < 0), F.lit(f"minimum:{name}")))
-    sv = J.string_member(obj, "schema_version")
-    checks.append(F.when(J.member_present(obj, "schema_version")
-                         & ~F.coalesce(sv == "v1", F.lit(False)), F.lit("const:schema_version")))
-    ts = J.string_member(obj, "event_timestamp")
+            checks.append(F.when(J.number_member(name) < 0, F.lit(f"minimum:{name}")))
+    sv = J.string_member("schema_version")
+    checks.append(F.when(J.present("schema_version") & ~F.coalesce(sv == "v1", F.lit(False)),
+                         F.lit("const:schema_version")))
+    ts = J.string_member("event_timestamp")
     checks.append(F.when(ts.isNotNull() & ~_rfc3339(ts), F.lit("format:event_timestamp")))
     if topic == EDGES_TOPIC:
-        et = J.json_type(obj, "edge_type")
-        es = J.string_member(obj, "edge_type")
-        checks.append(F.when(et.isNotNull() & ~F.coalesce(es.isin(*EDGE_TYPES), F.lit(False)),
+        es = J.string_member("edge_type")
+        checks.append(F.when(J.present("edge_type") & ~F.coalesce(es.isin(*EDGE_TYPES), F.lit(False)),
                              F.lit("enum:edge_type")))
     allowed = F.array(*[F.lit(n) for n in rules])
     extras = F.transform(F.array_except(J.member_names(F.col("value")), allowed),
                          lambda m: F.concat(F.lit("extra:"), m))
     found = F.concat(F.array_compact(F.array(*checks)), extras)
-    return F.when(obj.isNull(), F.array(F.lit("json"))).otherwise(
+    return F.when(F.col("obj").isNull(), F.array(F.lit("json"))).otherwise(
         F.array_sort(F.array_distinct(found)))
 
 
-def check_contract(records: DataFrame) -> DataFrame:
-    """Records that break their topic's contract, with every violation.
+def check_contract(records: DataFrame, topic: str) -> DataFrame:
+    """Records of one topic that break its contract, with every violation.
 
-    Each record is checked against the contract of its own topic; the four
-    rule sets are chosen per row, so all topics validate in one pass.
+    Each member is extracted once per record; the rules are plain column
+    expressions over those columns.  The list is itself generator output, so
+    the size filter stays above it rather than being pushed down with every
+    rule inlined.
     """
-    v = with_variant(records)
-    by_topic = F.lit(None).cast("array<string>")
-    for topic in EVENT_CONTRACTS:
-        by_topic = F.when(F.col("topic") == topic, contract_violations(topic)).otherwise(by_topic)
-    return (v.select(*POSITION, by_topic.alias("violations"))
-            .where(F.size("violations") > 0))
+    v = with_members(records, EVENT_CONTRACTS[topic])
+    checked = J.computed_once(v, violations=_violations(topic)).select(*POSITION, "violations")
+    return checked.where(F.size("violations") > 0)
 
 
 # -------------------------------------------------------------- dead letters
-def rejection_reason(topic_col: Column = F.col("topic")) -> Column:
-    """Why a sink cannot apply a record, or null when it can (needs ``obj``)."""
-    obj = F.col("obj")
-    node_ok = J.is_string(obj, "node_id")
-    edge_ok = (J.is_string(obj, "edge_id") & J.is_string(obj, "edge_type")
-               & J.is_string(obj, "source_node_id") & J.is_string(obj, "target_node_id"))
-    return (F.when(obj.isNull(), F.lit("not_json"))
-            .when((topic_col == NODES_TOPIC) & ~node_ok, F.lit("missing_id"))
-            .when((topic_col == EDGES_TOPIC) & ~edge_ok, F.lit("missing_id"))
-            .when((topic_col == METADATA_TOPIC) & ~metadata_checks(), F.lit("invalid_metadata")))
+NODE_KEY = ("node_id",)
+EDGE_KEY = ("edge_id", "edge_type", "source_node_id", "target_node_id")
+
+
+def rejection_reason() -> Column:
+    """Why a sink cannot apply a record, or null when it can (needs the
+    identity and metadata members)."""
+    topic = F.col("topic")
+    node_ok = J.is_string("node_id")
+    edge_ok = J.is_string(EDGE_KEY[0])
+    for m in EDGE_KEY[1:]:
+        edge_ok = edge_ok & J.is_string(m)
+    return (F.when(F.col("obj").isNull(), F.lit("not_json"))
+            .when((topic == NODES_TOPIC) & ~node_ok, F.lit("missing_id"))
+            .when((topic == EDGES_TOPIC) & ~edge_ok, F.lit("missing_id"))
+            .when((topic == METADATA_TOPIC) & ~metadata_checks(), F.lit("invalid_metadata")))
+
+
+def with_rejection(records: DataFrame) -> DataFrame:
+    """Records with members for routing and a ``reason`` column (null when a
+    sink applies the record)."""
+    v = with_members(records, NODE_KEY + EDGE_KEY + METADATA_COLUMNS)
+    return J.computed_once(v, reason=rejection_reason())
 
 
 def dead_letters(records: DataFrame) -> DataFrame:
     """Records the graph and metadata sinks reject, raw, with a reason."""
-    v = with_variant(records)
-    return (v.select(*POSITION, "key", "value", rejection_reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (with_rejection(records).where(F.col("reason").isNotNull())
+            .select(*POSITION, "key", "value", "reason"))
 
 
 # ---------------------------------------------------------- stream health
 def late_events(records: DataFrame, max_lag_seconds: int = 86400) -> DataFrame:
     """Records whose broker time is more than ``max_lag_seconds`` after their
     own event time; unparseable times are not reported."""
-    v = with_variant(records)
-    ts = parse_event_time(J.string_member(F.col("obj"), "event_timestamp"))
-    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(ts)) / F.lit(1_000_000.0)
-    return (v.select(*POSITION, J.string_member(F.col("obj"), "file_path").alias("file_path"),
-                     ts.alias("event_time"), F.col("timestamp").alias("broker_time"),
-                     lag.alias("lag_seconds"))
-            .where(F.col("event_time").isNotNull() & (F.col("lag_seconds") > max_lag_seconds)))
+    v = with_members(records, ["event_timestamp", "file_path"])
+    timed = J.computed_once(v, event_time=parse_event_time(J.string_member("event_timestamp")))
+    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
+    return (timed.where(F.col("event_time").isNotNull())
+            .select(*POSITION, J.string_member("file_path").alias("file_path"), "event_time",
+                    F.col("timestamp").alias("broker_time"), lag.alias("lag_seconds"))
+            .where(F.col("lag_seconds") > max_lag_seconds))
 
 
 def topic_partition_stats(records: DataFrame) -> DataFrame:
@@ -267,11 +274,10 @@ def duplicate_events(records: DataFrame) -> DataFrame:
 
 def error_summary(error_records: DataFrame) -> DataFrame:
     """Error events, files and commits per error type, most frequent first."""
-    v = with_variant(error_records)
-    obj = F.col("obj")
-    return (v.select(J.string_member(obj, "error_type").alias("error_type"),
-                     J.string_member(obj, "file_path").alias("file_path"),
-                     J.string_member(obj, "repo_commit").alias("repo_commit"))
+    v = with_members(error_records, ["error_type", "file_path", "repo_commit"])
+    return (v.select(J.string_member("error_type").alias("error_type"),
+                     J.string_member("file_path").alias("file_path"),
+                     J.string_member("repo_commit").alias("repo_commit"))
             .where(F.col("error_type").isNotNull())
             .groupBy("error_type")
             .agg(F.count("*").alias("events"), F.count_distinct("file_path").alias("files"),

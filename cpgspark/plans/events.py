@@ -14,6 +14,7 @@ from cpgspark.operators.incremental import apply_reparse, changed_files, tombsto
 from cpgspark.operators.extract import CpgBuild
 from cpgspark.operators.publish import append_topics, encode_events
 from cpgspark.plans.extraction import BASE_COMMIT, LATER_COMMIT, decoded_sources
+from cpgspark.schemas import EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_TOPIC
 from cpgspark.session import new_work_dir
 from cpgspark.sources.tables import read_table, read_topics
 
@@ -39,8 +40,18 @@ def valid_metadata(spark, d):
     return EV.valid_metadata(_topic(spark, d, "metadata_topic"))
 
 
+TOPIC_TABLES = {"node_topic": NODES_TOPIC, "edge_topic": EDGES_TOPIC,
+                "metadata_topic": METADATA_TOPIC, "error_topic": ERRORS_TOPIC}
+
+
 def check_contract(spark, d):
-    return EV.check_contract(read_topics(spark, d))
+    """Contract violations of all four topics; each table is checked only
+    against its own topic's rules."""
+    out = None
+    for table, topic in TOPIC_TABLES.items():
+        part = EV.check_contract(_topic(spark, d, table), topic)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def dead_letters(spark, d):

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # JSON objects with a repeated member parse as the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
