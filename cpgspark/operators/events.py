@@ -296,3 +296,25 @@ def hot_file_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
             .agg(F.count("*").alias("records"))
             .where(F.col("records") >= total * F.lit(min_share))
             .select(key_text(F.col("key")).alias("key"), "records"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names); tests
+# compare the record-level jobs above with it.
+TOPIC_PARTITION_STATS_SQL = """
+WITH t AS (
+  SELECT * FROM node_topic UNION ALL SELECT * FROM edge_topic
+  UNION ALL SELECT * FROM metadata_topic UNION ALL SELECT * FROM error_topic)
+SELECT topic, "partition", count(*) AS records, count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, min("offset") AS min_offset,
+       max("offset") AS max_offset, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM t GROUP BY topic, "partition"
+"""
+DUPLICATE_EVENTS_SQL = """
+WITH t AS (
+  SELECT * FROM node_topic UNION ALL SELECT * FROM edge_topic
+  UNION ALL SELECT * FROM metadata_topic UNION ALL SELECT * FROM error_topic)
+SELECT topic, decode(any_value(key)) AS key, count(*) AS copies,
+       arg_min("partition", ("partition", "offset")) AS first_partition,
+       arg_min("offset", ("partition", "offset")) AS first_offset
+FROM t GROUP BY topic, key, value HAVING count(*) >= 2
+"""

@@ -257,3 +257,170 @@ def collect_stale(nodes: DataFrame, edges: DataFrame, file_state: DataFrame) ->
                        "repo_commit")
                .dropDuplicates(["id"]))
     return stale.unionByName(touched)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the queries above return with default parameters; tests compare them.
+GRAPH_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM graph_nodes) AS total_nodes,
+       (SELECT count(*) FROM graph_edges) AS total_edges
+"""
+EDGE_TYPE_COUNTS_SQL = """
+SELECT edge_type, count(*) AS edges FROM graph_edges
+GROUP BY edge_type ORDER BY edges DESC, edge_type
+"""
+NODE_LABELS_SQL = """
+SELECT DISTINCT label FROM (SELECT unnest(labels) AS label FROM graph_nodes)
+WHERE label IS NOT NULL ORDER BY label
+"""
+NODE_TYPE_PROFILE_SQL = """
+SELECT coalesce(node_type, 'Unknown') AS node_type, count(*) AS total_nodes, count(name) AS named_nodes
+FROM graph_nodes GROUP BY 1 ORDER BY total_nodes DESC, node_type
+"""
+NAMED_NODES_SQL = """
+SELECT node_id, list_sort(labels) AS labels, name, file_path, line_start, line_end
+FROM graph_nodes WHERE name IS NOT NULL ORDER BY node_id
+"""
+FIND_NODES_SQL = """
+SELECT node_id, node_type, name, file_path, line_start, line_end, repo_commit FROM graph_nodes
+"""
+TRIPLETS_SQL = """
+SELECT e.edge_id, e.edge_type, e.source_node_id, s.node_type AS source_type, s.name AS source_name,
+       e.target_node_id, t.node_type AS target_type, t.name AS target_name, e.file_path
+FROM graph_edges e
+JOIN graph_nodes s ON s.node_id = e.source_node_id
+JOIN graph_nodes t ON t.node_id = e.target_node_id
+ORDER BY e.edge_id
+"""
+NAMED_TRIPLETS_SQL = """
+SELECT e.edge_id, e.edge_type, e.source_node_id, s.node_type AS source_type, s.name AS source_name,
+       e.target_node_id, t.node_type AS target_type, t.name AS target_name, e.file_path
+FROM graph_edges e
+JOIN graph_nodes s ON s.node_id = e.source_node_id
+JOIN graph_nodes t ON t.node_id = e.target_node_id
+WHERE s.name IS NOT NULL AND t.name IS NOT NULL
+ORDER BY e.edge_id
+"""
+CLASS_METHODS_SQL = """
+SELECT c.node_id AS class_id, c.name AS class_name, m.node_id AS method_id, m.name AS method_name,
+       c.file_path
+FROM graph_edges e
+JOIN graph_nodes c ON c.node_id = e.source_node_id AND c.node_type = 'ClassDef'
+JOIN graph_nodes m ON m.node_id = e.target_node_id AND m.node_type = 'FunctionDef'
+WHERE e.edge_type = 'AST'
+ORDER BY class_id, method_id
+"""
+DFG_PATHS_SQL = """
+SELECT e.edge_id, e.source_node_id, s.node_type AS source_type, s.line_start AS source_line,
+       e.dfg_variable, e.target_node_id, t.node_type AS target_type, t.line_start AS target_line,
+       e.file_path
+FROM graph_edges e
+JOIN graph_nodes s ON s.node_id = e.source_node_id
+JOIN graph_nodes t ON t.node_id = e.target_node_id
+WHERE e.edge_type = 'DFG'
+ORDER BY e.edge_id
+"""
+CALL_PATHS_SQL = """
+SELECT e.edge_id, e.source_node_id AS call_id, s.line_start AS call_line,
+       e.target_node_id AS function_id, t.name AS function_name, e.file_path
+FROM graph_edges e
+JOIN graph_nodes s ON s.node_id = e.source_node_id
+JOIN graph_nodes t ON t.node_id = e.target_node_id
+WHERE e.edge_type = 'CALL'
+ORDER BY e.edge_id
+"""
+DUPLICATE_NODE_IDS_SQL = """
+SELECT node_id, count(*) AS copies FROM graph_nodes GROUP BY node_id HAVING count(*) > 1
+"""
+INGESTED_FILES_SQL = """
+SELECT DISTINCT file_path FROM graph_nodes
+WHERE file_path IS NOT NULL AND file_path <> '' ORDER BY file_path
+"""
+NODE_RICH_FILES_SQL = """
+WITH files AS (
+  SELECT file_path, count(*) AS nodes FROM graph_nodes
+  WHERE file_path IS NOT NULL AND file_path <> '' GROUP BY file_path
+  ORDER BY nodes DESC, file_path LIMIT 10)
+SELECT f.file_path, f.nodes,
+       count(e.edge_id) FILTER (WHERE e.edge_type = 'AST') AS ast_edges,
+       count(e.edge_id) FILTER (WHERE e.edge_type = 'CFG') AS cfg_edges,
+       count(e.edge_id) FILTER (WHERE e.edge_type = 'DFG') AS dfg_edges,
+       count(e.edge_id) FILTER (WHERE e.edge_type = 'CALL') AS call_edges,
+       count(e.edge_id) FILTER (WHERE e.edge_type NOT IN ('AST', 'CFG', 'DFG', 'CALL')) AS other_edges
+FROM files f LEFT JOIN graph_edges e ON e.file_path = f.file_path
+GROUP BY f.file_path, f.nodes ORDER BY f.nodes DESC, f.file_path
+"""
+CALLER_CALLEE_SQL = """
+SELECT a.source_node_id AS caller_id, n.node_type AS caller_type, n.name AS caller_name,
+       c.source_node_id AS call_id, c.target_node_id AS callee_id, t.name AS callee_name, c.file_path
+FROM graph_edges a
+JOIN graph_edges c ON a.target_node_id = c.source_node_id AND c.edge_type = 'CALL'
+LEFT JOIN graph_nodes n ON n.node_id = a.source_node_id
+LEFT JOIN graph_nodes t ON t.node_id = c.target_node_id
+WHERE a.edge_type = 'AST'
+"""
+DANGLING_EDGES_SQL = """
+WITH sides AS (
+  SELECT edge_id, edge_type, 'source' AS side, source_node_id AS endpoint_id, file_path FROM graph_edges
+  UNION ALL
+  SELECT edge_id, edge_type, 'target', target_node_id, file_path FROM graph_edges)
+SELECT s.edge_id, s.edge_type, s.side, s.endpoint_id,
+       CASE WHEN n.node_id IS NULL THEN 'missing' ELSE 'placeholder' END AS problem, s.file_path
+FROM sides s LEFT JOIN graph_nodes n ON n.node_id = s.endpoint_id
+WHERE n.node_id IS NULL OR n.node_type IS NULL
+"""
+CLASS_SIZES_SQL = """
+WITH owned AS (
+  SELECT DISTINCT e.source_node_id AS class_id, m.node_id, m.node_type
+  FROM graph_edges e JOIN graph_nodes m ON m.node_id = e.target_node_id
+  WHERE e.edge_type = 'AST' AND m.node_type IN ('FunctionDef', 'AsyncFunctionDef'))
+SELECT c.node_id AS class_id, c.name AS class_name, c.file_path,
+       count(o.node_id) AS methods,
+       count(o.node_id) FILTER (WHERE o.node_type = 'AsyncFunctionDef') AS async_methods
+FROM graph_nodes c LEFT JOIN owned o ON o.class_id = c.node_id
+WHERE c.node_type = 'ClassDef'
+GROUP BY c.node_id, c.name, c.file_path
+"""
+CALL_FAN_IN_SQL = """
+SELECT e.target_node_id AS function_id, n.name AS function_name, n.node_type, n.file_path,
+       count(DISTINCT e.source_node_id) AS call_sites
+FROM graph_edges e LEFT JOIN graph_nodes n ON n.node_id = e.target_node_id
+WHERE e.edge_type = 'CALL'
+GROUP BY e.target_node_id, n.name, n.node_type, n.file_path
+ORDER BY call_sites DESC, function_id
+"""
+COMMIT_COVERAGE_SQL = """
+WITH t AS (
+  SELECT repo_commit, file_path, 'n' AS k FROM graph_nodes
+  UNION ALL SELECT repo_commit, NULL, 'e' FROM graph_edges
+  UNION ALL SELECT repo_commit, NULL, 'm' FROM file_state)
+SELECT repo_commit, count(*) FILTER (WHERE k = 'n') AS nodes,
+       count(DISTINCT file_path) FILTER (WHERE k = 'n') AS node_files,
+       count(*) FILTER (WHERE k = 'e') AS edges,
+       count(*) FILTER (WHERE k = 'm') AS metadata_files
+FROM t GROUP BY repo_commit
+"""
+STORE_RECONCILIATION_SQL = """
+WITH g AS (
+  SELECT file_path, count(*) AS stored_nodes FROM graph_nodes
+  WHERE file_path IS NOT NULL AND file_path <> '' GROUP BY file_path),
+j AS (
+  SELECT coalesce(g.file_path, m.file_path) AS file_path, g.stored_nodes, m.num_nodes,
+         m.file_path IS NOT NULL AS has_meta
+  FROM g FULL OUTER JOIN file_state m ON m.file_path = g.file_path)
+SELECT file_path,
+       CASE WHEN NOT has_meta THEN 'graph_only' WHEN stored_nodes IS NULL THEN 'metadata_only'
+            ELSE 'count_mismatch' END AS status,
+       stored_nodes, num_nodes
+FROM j
+WHERE NOT has_meta OR stored_nodes IS NULL OR num_nodes IS NULL OR num_nodes <> stored_nodes
+"""
+COLLECT_STALE_SQL = """
+WITH stale AS (
+  SELECT n.node_id, n.file_path, n.repo_commit FROM graph_nodes n JOIN file_state f USING (file_path)
+  WHERE n.repo_commit IS NULL OR f.repo_commit IS NULL OR n.repo_commit <> f.repo_commit)
+SELECT 'node' AS kind, node_id AS id, file_path, repo_commit FROM stale
+UNION ALL
+SELECT DISTINCT 'edge', e.edge_id, e.file_path, e.repo_commit FROM graph_edges e
+WHERE e.source_node_id IN (SELECT node_id FROM stale) OR e.target_node_id IN (SELECT node_id FROM stale)
+"""

@@ -88,3 +88,45 @@ def loc_percentiles(file_state: DataFrame, accuracy: int = 10000) -> DataFrame:
     return (file_state.where(F.col("loc").isNotNull()).agg(q.alias("q"))
             .select(F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the queries above return with default parameters; tests compare them.
+METADATA_OVERVIEW_SQL = """
+SELECT (SELECT count(*) FROM file_state) AS total_files, * FROM file_state
+ORDER BY file_path LIMIT 3
+"""
+DUPLICATE_FILES_SQL = """
+SELECT file_path, count(*) AS copies FROM file_state GROUP BY file_path HAVING count(*) > 1
+"""
+METADATA_STATS_SQL = """
+SELECT count(*) AS total_files, sum(loc) AS total_loc, sum(num_nodes) AS total_nodes,
+       sum(num_edges) AS total_edges, avg(loc) AS avg_loc, max(loc) AS max_loc, min(loc) AS min_loc
+FROM file_state
+"""
+TOP_FILES_SQL = """
+SELECT file_path,
+       CASE WHEN length(file_path) > 60 THEN '...' || right(file_path, 57) ELSE file_path END AS display_path,
+       loc, num_nodes, num_edges
+FROM file_state ORDER BY num_nodes DESC NULLS LAST, file_path LIMIT 10
+"""
+METADATA_QUALITY_SQL = """
+WITH q AS (
+  SELECT file_path, list_filter([
+    CASE WHEN schema_version IS DISTINCT FROM 'v1'
+         THEN 'schema_version=' || coalesce('''' || schema_version || '''', 'None') END,
+    CASE WHEN file_hash IS NULL OR NOT regexp_full_match(file_hash, '[0-9a-f]{64}')
+         THEN 'file_hash invalid' END,
+    CASE WHEN language IS DISTINCT FROM 'python'
+         THEN 'language=' || coalesce('''' || language || '''', 'None') END,
+    CASE WHEN loc IS NULL OR loc < 0 THEN 'loc=' || coalesce(CAST(loc AS VARCHAR), 'None') END,
+    CASE WHEN num_nodes IS NULL OR num_nodes < 0
+         THEN 'num_nodes=' || coalesce(CAST(num_nodes AS VARCHAR), 'None') END,
+    CASE WHEN num_edges IS NULL OR num_edges < 0
+         THEN 'num_edges=' || coalesce(CAST(num_edges AS VARCHAR), 'None') END,
+    CASE WHEN file_path IS NULL OR file_path = '' THEN 'file_path missing' END,
+    CASE WHEN repo_commit IS NULL OR repo_commit = '' THEN 'repo_commit missing' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM file_state)
+SELECT file_path, issues FROM q WHERE len(issues) > 0
+"""

@@ -97,3 +97,40 @@ def files_by_top_dir(sources: DataFrame, commit: str) -> DataFrame:
             .groupBy(F.substring_index("file_path", "/", 1).alias("top_dir"))
             .agg(F.count("*").alias("files"))
             .orderBy(F.desc("files"), F.asc("top_dir")))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the
+# default commit; tests compare the jobs above with it.
+SCAN_SOURCES_SQL = """
+SELECT DISTINCT file_path FROM source_files
+WHERE repo_commit = 'a41c9e2' AND suffix(file_path, '.py')
+  AND NOT list_contains(string_split(file_path, '/'), '.git')
+"""
+FILES_BY_TOP_DIR_SQL = """
+SELECT split_part(file_path, '/', 1) AS top_dir, count(DISTINCT file_path) AS files
+FROM source_files
+WHERE repo_commit = 'a41c9e2' AND suffix(file_path, '.py')
+  AND NOT list_contains(string_split(file_path, '/'), '.git')
+GROUP BY 1 ORDER BY files DESC, top_dir
+"""
+FILTER_SOURCES_SQL = """
+WITH s AS (
+  SELECT DISTINCT file_path, content, string_split(file_path, '/') AS seg FROM source_files
+  WHERE repo_commit = 'a41c9e2' AND suffix(file_path, '.py') AND NOT list_contains(seg, '.git'))
+SELECT file_path, content FROM s
+WHERE NOT (starts_with(seg[-1], 'test_') OR suffix(seg[-1], '_test.py')
+           OR seg[-1] IN ('setup.py', 'conftest.py', '__init__.py')
+           OR list_has_any(seg[1:len(seg) - 1], ['test', 'tests']))
+"""
+DISCOVERY_COUNTS_SQL = """
+WITH found AS (
+  SELECT DISTINCT file_path, string_split(file_path, '/') AS seg FROM source_files
+  WHERE repo_commit = 'a41c9e2' AND suffix(file_path, '.py') AND NOT list_contains(seg, '.git')),
+kept AS (
+  SELECT * FROM found
+  WHERE NOT (starts_with(seg[-1], 'test_') OR suffix(seg[-1], '_test.py')
+             OR seg[-1] IN ('setup.py', 'conftest.py', '__init__.py')
+             OR list_has_any(seg[1:len(seg) - 1], ['test', 'tests'])))
+SELECT (SELECT count(*) FROM found) AS total_files, (SELECT count(*) FROM kept) AS kept_files,
+       (SELECT count(*) FROM found) - (SELECT count(*) FROM kept) AS excluded_files
+"""
