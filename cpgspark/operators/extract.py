@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cpgspark.functions.ids import edge_id, node_id
 from cpgspark.functions.text import content_hash, line_count
 from cpgspark.operators.syntax import KEPT_KINDS, syntax_rows
+from cpgspark.session import checkpoint_root
 
 FILE_KEY = ["repo_commit", "file_path"]
 EDGE_COLUMNS = ["file_path", "edge_id", "edge_type",
@@ -59,8 +60,8 @@ class CpgBuild:
 
     ``decoded`` needs ``repo_commit``, ``file_path``, ``text`` (null when the
     file cannot be decoded) and ``error_type`` (the decoding failure).  Each
-    property is a DataFrame; they share the syntax rows, so call
-    :meth:`persist` before materialising several of them.
+    property is a DataFrame over the same syntax rows, which are written once
+    when first needed.
     """
 
     def __init__(self, decoded: DataFrame):
@@ -69,16 +70,36 @@ class CpgBuild:
     # ---------------------------------------------------------------- syntax
     @cached_property
     def syntax(self) -> DataFrame:
-        """Syntax rows, hash-partitioned by file for all later per-file work."""
+        """Syntax rows, hash-partitioned by file for all later per-file work.
+
+        Nodes, each edge kind, metadata and errors all read these rows, and
+        Spark does not share a Python scan between plan branches; so the rows
+        are written once to the shared checkpoint folder (a reliable
+        checkpoint, which survives executor loss and keeps the partitioning)
+        and every branch reads them back.  Each file is parsed exactly once.
+        """
         parsable = self.decoded.where(F.col("text").isNotNull())
-        return syntax_rows(parsable).repartition("file_path")
+        spark = parsable.sparkSession
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = syntax_rows(parsable).repartition(parts, "file_path")
+        checkpoint_root(spark)
+        # A checkpoint records its plan's output partitioning only when the
+        # plan is not adaptive; with it, every window and join below reads the
+        # rows as already hash-partitioned by file and adds no shuffle.
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return rows.checkpoint(eager=True)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
     def persist(self) -> "CpgBuild":
-        self.syntax.persist()
+        """Materialise the syntax rows now (they are written once either way)."""
+        _ = self.syntax
         return self
 
     def unpersist(self) -> None:
-        self.syntax.unpersist()
+        """Nothing to release: the rows live in the checkpoint folder."""
 
     @cached_property
     def _kept(self) -> DataFrame:
