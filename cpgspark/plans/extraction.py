@@ -139,3 +139,37 @@ def build_cpg(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
             .select("file_path",
                     F.when(F.col("error_type").isNotNull(), "error").otherwise("parsed").alias("status"),
                     "num_nodes", "num_edges", "loc", "error_type"))
+
+
+def file_graph_delta(spark: SparkSession, tables_dir: str, old: str = BASE_COMMIT,
+                     new: str = LATER_COMMIT) -> DataFrame:
+    """How each file of a new commit changed its graph against an old commit.
+
+    Both commits are built in one pass (rows are keyed by commit and path, so
+    one parse covers both).  One row per file selected at ``new``: status
+    'added' (not at ``old``), 'changed' or 'same' (by content hash), and line,
+    node and edge-event counts at each commit (null when absent or when the
+    file fails to parse) with their differences.  A commit's table may list
+    only the files it touched, so files missing from ``new`` are not reported.
+    """
+    sources = _sources(spark, tables_dir)
+    both = (discovery.filter_sources(sources, old).withColumn("repo_commit", F.lit(old))
+            .unionByName(discovery.filter_sources(sources, new).withColumn("repo_commit", F.lit(new))))
+    build = CpgBuild(discovery.decode_sources(both))
+    per_file = build.file_metadata.groupBy("file_path").agg(
+        *[F.max(F.when(F.col("repo_commit") == c, F.col(m))).alias(f"{m}_{tag}")
+          for c, tag in ((old, "old"), (new, "new"))
+          for m in ("file_hash", "loc", "num_nodes", "num_edges")])
+    present = both.groupBy("file_path").agg(
+        F.max(F.col("repo_commit") == old).alias("in_old"),
+        F.max(F.col("repo_commit") == new).alias("in_new")).where(F.col("in_new"))
+    c = F.col
+    status = (F.when(~c("in_old"), "added")
+              .when(c("file_hash_old").eqNullSafe(c("file_hash_new")), "same").otherwise("changed"))
+    return (present.join(per_file, "file_path", "left")
+            .select("file_path", status.alias("status"),
+                    "loc_old", "loc_new", (c("loc_new") - c("loc_old")).alias("loc_delta"),
+                    "num_nodes_old", "num_nodes_new",
+                    (c("num_nodes_new") - c("num_nodes_old")).alias("nodes_delta"),
+                    "num_edges_old", "num_edges_new",
+                    (c("num_edges_new") - c("num_edges_old")).alias("edges_delta")))
