@@ -9,6 +9,7 @@ from cpgspark.operators import audit, graph_algos, graph_queries as Q, metadata_
 from cpgspark.operators import incremental, similarity
 from cpgspark.plans.extraction import BASE_COMMIT, LATER_COMMIT, build_for_commit, decoded_sources, \
     selected_sources
+from cpgspark.session import checkpoint_root, new_work_dir
 from cpgspark.sources.tables import read_table
 
 
@@ -183,12 +184,15 @@ def symbol_diff(spark, d, commit: str = BASE_COMMIT):
 
 
 def audit_accuracy(spark, d, commit: str = BASE_COMMIT, diff_dir: str | None = None):
-    """Match summary; the per-file differences are written to ``diff_dir``
-    first when one is given, from the same persisted comparison."""
+    """Match summary.  The per-file comparison is checkpointed once (so the
+    sources are parsed once), its differences are written to ``diff_dir`` (a
+    new folder under the shared work folder by default), and the summary is
+    aggregated from the same comparison."""
     compared = audit.compared_files(source_symbols(spark, d, commit), _nodes(spark, d))
-    if diff_dir is not None:
-        compared = compared.persist()
-        audit.symbol_diff(compared).write.mode("overwrite").parquet(diff_dir)
+    checkpoint_root(spark)
+    compared = compared.checkpoint(eager=True)
+    audit.symbol_diff(compared).write.mode("overwrite").parquet(
+        diff_dir or new_work_dir(spark, "symbol_diff"))
     return audit.audit_summary(compared)
 
 
