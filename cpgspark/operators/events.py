@@ -298,7 +298,7 @@ def hot_file_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
             .select(key_text(F.col("key")).alias("key"), "records"))
 
 
-# Reference SQL (DuckDB, tables as views under their own names); tests
+# Expected-result SQL (DuckDB, tables as views under their own names); tests
 # compare the record-level jobs above with it.
 TOPIC_PARTITION_STATS_SQL = """
 WITH t AS (

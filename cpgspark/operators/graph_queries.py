@@ -259,7 +259,7 @@ def collect_stale(nodes: DataFrame, edges: DataFrame, file_state: DataFrame) ->
     return stale.unionByName(touched)
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# Expected-result SQL (DuckDB, tables as views under their own names) stating what
 # the queries above return with default parameters; tests compare them.
 GRAPH_TOTALS_SQL = """
 SELECT (SELECT count(*) FROM graph_nodes) AS total_nodes,

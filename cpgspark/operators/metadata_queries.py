@@ -90,7 +90,7 @@ def loc_percentiles(file_state: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# Expected-result SQL (DuckDB, tables as views under their own names) stating what
 # the queries above return with default parameters; tests compare them.
 METADATA_OVERVIEW_SQL = """
 SELECT (SELECT count(*) FROM file_state) AS total_files, * FROM file_state

@@ -99,7 +99,7 @@ def files_by_top_dir(sources: DataFrame, commit: str) -> DataFrame:
             .orderBy(F.desc("files"), F.asc("top_dir")))
 
 
-# Reference SQL (DuckDB, tables as views under their own names) for the
+# Expected-result SQL (DuckDB, tables as views under their own names) for the
 # default commit; tests compare the jobs above with it.
 SCAN_SOURCES_SQL = """
 SELECT DISTINCT file_path FROM source_files

@@ -6,13 +6,10 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from cpgspark.session import build_local_session  # noqa: E402
+from cpgspark.session import build_local_session
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,7 @@ from cpgspark.schemas import SOURCE_FILES
 from cpgspark.streaming import jobs
 from tests.helpers import build_from_texts, rows_of
 
+# Made-up source files for the tests.
 FILES = {
     "pkg/a.py": "def f(x):\n    y = x * x\n    return g(y)\n\ndef g(v):\n    return v\n",
     "pkg/b.py": "import os\nclass C:\n    def m(self):\n        return os.sep\n",
