@@ -43,14 +43,19 @@ def parse_object(value: Column) -> Column:
 
 
 def with_object(records: DataFrame) -> DataFrame:
-    """Add ``obj``, the record's value as a Variant when it is one object."""
+    """Add ``obj``, the record's value as a Variant when it is one object
+    (kept as is when the records already carry it)."""
+    if "obj" in records.columns:
+        return records
     return computed_once(records, obj=parse_object(F.col("value")))
 
 
 def with_members(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add ``m_<name>`` (the member as a Variant) and ``t_<name>`` (its JSON
-    type) for each name; needs ``obj``."""
-    names = list(dict.fromkeys(names))
+    type) for each name not extracted yet; needs ``obj``."""
+    names = [n for n in dict.fromkeys(names) if f"m_{n}" not in df.columns]
+    if not names:
+        return df
     members = computed_once(df, **{f"m_{n}": F.variant_get(F.col("obj"), f"$['{n}']", "variant")
                                    for n in names})
     return computed_once(members, **{f"t_{n}": F.schema_of_variant(F.col(f"m_{n}")) for n in names})
