@@ -204,3 +204,26 @@ def test_ast_law_on_corpus(spark, small_dir):
     again = extraction.build_for_commit(spark, small_dir)
     assert sorted(r["node_id"] for r in rows_of(build.nodes)) == \
         sorted(r["node_id"] for r in rows_of(again.nodes))
+
+
+def test_endpoints_exist_and_partitioning_does_not_matter(spark, small_dir):
+    from cpgspark.plans import extraction
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def snapshot():
+        build = extraction.build_for_commit(spark, small_dir)
+        nodes = {(r["file_path"], r["node_id"]) for r in rows_of(build.nodes)}
+        edges = sorted((r["file_path"], r["edge_id"], r["source_node_id"], r["target_node_id"])
+                       for r in rows_of(build.edges))
+        return nodes, edges
+
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        nodes_a, edges_a = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        nodes_b, edges_b = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert nodes_a == nodes_b and edges_a == edges_b
+    for path, _, src, dst in edges_a:
+        assert (path, src) in nodes_a and (path, dst) in nodes_a
