@@ -1,8 +1,8 @@
 """Source selection and graph extraction jobs over ``source_files``.
 
 Every job takes the commit to build (default: the corpus base commit) and
-reads only ``source_files``.  Jobs that share the parse (``build_cpg``)
-persist the syntax rows once and write their outputs as tables.
+reads only ``source_files``.  A build parses each file once: its syntax rows
+are checkpointed and every output (nodes, edges, metadata, errors) reads them.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def run_summary(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT)
 def write_build(build: CpgBuild, out_dir: str) -> dict[str, str]:
     """Write nodes, edges, metadata and errors of a build under ``out_dir``.
 
-    The syntax rows are persisted for the four writes, so each file is parsed
+    All four read the build's checkpointed syntax rows, so each file is parsed
     once.  Edges are partitioned on disk by type, so readers of one kind
     prune the others.  Returns the folder of each table.
     """

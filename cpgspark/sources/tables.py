@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cpgspark.schemas import TABLE_SCHEMAS
+from cpgspark.session import apply_recommended_conf
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,7 +17,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table by name; known tables are read with their declared schema."""
+    """A table by name; known tables are read with their declared schema.
+
+    Jobs read their tables through here, so the runtime settings they rely on
+    (UTC session time, co-partitioned joins, JSON parsing) are applied first.
+    """
+    apply_recommended_conf(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
@@ -39,6 +45,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a streaming source: the folder, filtered to the table's file
     name, read with its declared schema (a file source needs a schema)."""
+    apply_recommended_conf(spark)
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:
