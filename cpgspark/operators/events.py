@@ -318,3 +318,37 @@ SELECT topic, decode(any_value(key)) AS key, count(*) AS copies,
        arg_min("offset", ("partition", "offset")) AS first_offset
 FROM t GROUP BY topic, key, value HAVING count(*) >= 2
 """
+VALID_METADATA_SQL = """
+WITH t AS (
+  SELECT "partition", "offset", TRY(decode(key)) AS k, TRY(decode(value)) AS v FROM metadata_topic),
+g AS (SELECT "partition", "offset", k, CASE WHEN coalesce(json_valid(v), false) THEN v END AS v FROM t),
+j AS (SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS ok FROM g)
+SELECT "partition", "offset",
+  v->>'$.file_path' AS file_path, v->>'$.file_hash' AS file_hash, v->>'$.language' AS language,
+  CAST(v->>'$.loc' AS INTEGER) AS loc, CAST(v->>'$.num_nodes' AS INTEGER) AS num_nodes,
+  CAST(v->>'$.num_edges' AS INTEGER) AS num_edges,
+  CASE WHEN json_type(v, '$.repo') = 'VARCHAR' THEN v->>'$.repo' END AS repo,
+  v->>'$.repo_commit' AS repo_commit, v->>'$.schema_version' AS schema_version,
+  v->>'$.event_timestamp' AS event_timestamp
+FROM j
+WHERE ok
+  AND json_type(v, '$.schema_version') = 'VARCHAR' AND v->>'$.schema_version' = 'v1'
+  AND json_type(v, '$.file_path') = 'VARCHAR' AND v->>'$.file_path' = k
+  AND json_type(v, '$.event_timestamp') = 'VARCHAR' AND json_type(v, '$.repo_commit') = 'VARCHAR'
+  AND json_type(v, '$.file_hash') = 'VARCHAR' AND regexp_full_match(v->>'$.file_hash', '[0-9a-f]{64}')
+  AND json_type(v, '$.language') = 'VARCHAR' AND v->>'$.language' = 'python'
+  AND json_type(v, '$.loc') IN ('UBIGINT', 'BIGINT') AND CAST(v->>'$.loc' AS BIGINT) >= 0
+  AND json_type(v, '$.num_nodes') IN ('UBIGINT', 'BIGINT') AND CAST(v->>'$.num_nodes' AS BIGINT) >= 0
+  AND json_type(v, '$.num_edges') IN ('UBIGINT', 'BIGINT') AND CAST(v->>'$.num_edges' AS BIGINT) >= 0
+"""
+ERROR_SUMMARY_SQL = """
+WITH t AS (SELECT TRY(decode(value)) AS v FROM error_topic),
+g AS (SELECT CASE WHEN coalesce(json_valid(v), false) THEN v END AS v FROM t),
+j AS (SELECT v FROM g
+      WHERE coalesce(json_type(v) = 'OBJECT', false) AND json_type(v, '$.error_type') = 'VARCHAR')
+SELECT v->>'$.error_type' AS error_type, count(*) AS events,
+       count(DISTINCT CASE WHEN json_type(v, '$.file_path') = 'VARCHAR' THEN v->>'$.file_path' END) AS files,
+       count(DISTINCT CASE WHEN json_type(v, '$.repo_commit') = 'VARCHAR' THEN v->>'$.repo_commit' END)
+         AS commits
+FROM j GROUP BY 1 ORDER BY events DESC, error_type
+"""
