@@ -352,3 +352,20 @@ SELECT v->>'$.error_type' AS error_type, count(*) AS events,
          AS commits
 FROM j GROUP BY 1 ORDER BY events DESC, error_type
 """
+DECODE_EVENTS_SQL = """
+WITH t AS (
+  SELECT topic, "partition", "offset", key, value FROM node_topic UNION ALL
+  SELECT topic, "partition", "offset", key, value FROM edge_topic UNION ALL
+  SELECT topic, "partition", "offset", key, value FROM metadata_topic UNION ALL
+  SELECT topic, "partition", "offset", key, value FROM error_topic),
+d AS (SELECT topic, "partition", "offset", TRY(decode(key)) AS k, TRY(decode(value)) AS v FROM t),
+g AS (SELECT topic, "partition", "offset", k, CASE WHEN coalesce(json_valid(v), false) THEN v END AS v FROM d),
+j AS (SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS is_object FROM g)
+SELECT topic, "partition", "offset", k AS key, is_object,
+  CASE WHEN is_object THEN list_sort(list_distinct(json_keys(v))) END AS members,
+  CASE WHEN json_type(v, '$.schema_version') = 'VARCHAR' THEN v->>'$.schema_version' END AS schema_version,
+  CASE WHEN json_type(v, '$.event_timestamp') = 'VARCHAR' THEN v->>'$.event_timestamp' END AS event_timestamp,
+  CASE WHEN json_type(v, '$.file_path') = 'VARCHAR' THEN v->>'$.file_path' END AS file_path,
+  CASE WHEN json_type(v, '$.repo_commit') = 'VARCHAR' THEN v->>'$.repo_commit' END AS repo_commit
+FROM j
+"""
