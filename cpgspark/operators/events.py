@@ -369,3 +369,30 @@ SELECT topic, "partition", "offset", k AS key, is_object,
   CASE WHEN json_type(v, '$.repo_commit') = 'VARCHAR' THEN v->>'$.repo_commit' END AS repo_commit
 FROM j
 """
+DEAD_LETTERS_SQL = f"""
+WITH valid AS ({VALID_METADATA_SQL}),
+t AS (
+  SELECT topic, "partition", "offset", key, value FROM node_topic UNION ALL
+  SELECT topic, "partition", "offset", key, value FROM edge_topic UNION ALL
+  SELECT topic, "partition", "offset", key, value FROM metadata_topic),
+d AS (SELECT *, TRY(decode(value)) AS v FROM t),
+g AS (SELECT topic, "partition", "offset", key, value,
+             CASE WHEN coalesce(json_valid(v), false) THEN v END AS v FROM d),
+j AS (SELECT *, coalesce(json_type(v) = 'OBJECT', false) AS is_object FROM g),
+r AS (
+  SELECT topic, "partition", "offset", key, value,
+    CASE WHEN NOT is_object THEN 'not_json'
+         WHEN topic = 'code.events.nodes' AND json_type(v, '$.node_id') IS DISTINCT FROM 'VARCHAR'
+           THEN 'missing_id'
+         WHEN topic = 'code.events.edges' AND (
+              json_type(v, '$.edge_id') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(v, '$.edge_type') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(v, '$.source_node_id') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(v, '$.target_node_id') IS DISTINCT FROM 'VARCHAR') THEN 'missing_id'
+         WHEN topic = 'code.events.metadata' AND NOT EXISTS (
+              SELECT 1 FROM valid WHERE valid."partition" = j."partition" AND valid."offset" = j."offset")
+           THEN 'invalid_metadata'
+    END AS reason
+  FROM j)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

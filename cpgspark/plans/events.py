@@ -184,3 +184,18 @@ def incremental_reparse(spark: SparkSession, d: str, commit: str = LATER_COMMIT,
             .select("file_path", "status", "num_nodes", "num_edges",
                     F.coalesce("deleted_nodes", F.lit(0)).alias("deleted_nodes"),
                     F.coalesce("deleted_edges", F.lit(0)).alias("deleted_edges")))
+
+
+# Expected-result SQL (DuckDB) for metadata_drift; tests compare the job with it.
+METADATA_DRIFT_SQL = ST.NEWEST_METADATA_SQL + """
+SELECT n.file_path, s.file_path IS NOT NULL AS stored,
+  CASE WHEN s.file_path IS NULL THEN ['file_hash', 'loc', 'num_edges', 'num_nodes', 'repo_commit']
+  ELSE list_filter([
+    CASE WHEN n.file_hash IS DISTINCT FROM s.file_hash THEN 'file_hash' END,
+    CASE WHEN n.loc IS DISTINCT FROM s.loc THEN 'loc' END,
+    CASE WHEN n.num_edges IS DISTINCT FROM s.num_edges THEN 'num_edges' END,
+    CASE WHEN n.num_nodes IS DISTINCT FROM s.num_nodes THEN 'num_nodes' END,
+    CASE WHEN n.repo_commit IS DISTINCT FROM s.repo_commit THEN 'repo_commit' END], lambda x: x IS NOT NULL)
+  END AS changed
+FROM newest n LEFT JOIN file_state s ON s.file_path = n.file_path
+"""
