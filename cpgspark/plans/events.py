@@ -199,3 +199,22 @@ SELECT n.file_path, s.file_path IS NOT NULL AS stored,
   END AS changed
 FROM newest n LEFT JOIN file_state s ON s.file_path = n.file_path
 """
+
+# Expected-result SQL (DuckDB) for replay_delta, from the store SQL of each part.
+REPLAY_DELTA_SQL = f"""
+WITH c AS (
+  SELECT (SELECT count(*) FROM graph_nodes) AS nodes_before,
+         (SELECT count(*) FROM ({ST.PLACEHOLDER_NODES_SQL})) AS nodes_after,
+         (SELECT count(*) FROM graph_edges) AS edges_before,
+         (SELECT count(*) FROM ({ST.MERGE_EDGES_SQL})) AS edges_after,
+         (SELECT count(*) FROM file_state) AS files_before,
+         (SELECT count(*) FROM ({ST.NEWEST_METADATA_SQL}
+            SELECT file_path FROM newest
+            UNION ALL
+            SELECT file_path FROM file_state s
+            WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.file_path = s.file_path))) AS files_after)
+SELECT nodes_before, nodes_after, nodes_after - nodes_before AS nodes_delta,
+       edges_before, edges_after, edges_after - edges_before AS edges_delta,
+       files_before, files_after, files_after - files_before AS files_delta
+FROM c
+"""
