@@ -396,3 +396,33 @@ r AS (
   FROM j)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+_EVENT_TIME_ROWS_SQL = r"""
+WITH t AS (
+  SELECT topic, "partition", "offset", "timestamp", value FROM node_topic UNION ALL
+  SELECT topic, "partition", "offset", "timestamp", value FROM edge_topic UNION ALL
+  SELECT topic, "partition", "offset", "timestamp", value FROM metadata_topic UNION ALL
+  SELECT topic, "partition", "offset", "timestamp", value FROM error_topic),
+d AS (SELECT topic, "partition", "offset", "timestamp", TRY(decode(value)) AS v FROM t),
+g AS (SELECT topic, "partition", "offset", "timestamp",
+             CASE WHEN coalesce(json_valid(v), false) THEN v END AS v FROM d),
+e AS (SELECT topic, "partition", "offset", "timestamp",
+             CASE WHEN coalesce(json_type(v) = 'OBJECT', false) AND json_type(v, '$.event_timestamp') = 'VARCHAR'
+                  THEN v->>'$.event_timestamp' END AS event_timestamp,
+             CASE WHEN coalesce(json_type(v) = 'OBJECT', false) AND json_type(v, '$.file_path') = 'VARCHAR'
+                  THEN v->>'$.file_path' END AS file_path FROM g),
+p AS (SELECT *,
+  CASE WHEN regexp_full_match(event_timestamp,
+         '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3}|\.\d{6})?(Z|[+-]\d{2}:\d{2})')
+       THEN try_strptime(regexp_replace(event_timestamp, 'Z$', '+00:00'),
+                         ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z']) END AS event_time
+  FROM e)
+"""
+PARSE_EVENT_TIME_SQL = _EVENT_TIME_ROWS_SQL + """
+SELECT topic, "partition", "offset", event_timestamp, event_time FROM p
+"""
+LATE_EVENTS_SQL = _EVENT_TIME_ROWS_SQL + """
+SELECT topic, "partition", "offset", file_path, event_time, "timestamp" AS broker_time,
+       (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 AS lag_seconds
+FROM p
+WHERE event_time IS NOT NULL AND (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 > 86400
+"""
