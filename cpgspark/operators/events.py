@@ -426,3 +426,7 @@ SELECT topic, "partition", "offset", file_path, event_time, "timestamp" AS broke
 FROM p
 WHERE event_time IS NOT NULL AND (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0 > 86400
 """
+HOT_FILE_KEYS_SQL = """
+SELECT decode(key) AS key, count(*) AS records FROM edge_topic WHERE key IS NOT NULL GROUP BY key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM edge_topic)
+"""

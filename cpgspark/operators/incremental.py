@@ -86,3 +86,21 @@ def apply_reparse(build: CpgBuild, nodes: DataFrame, edges: DataFrame, file_stat
     new_state = (file_state.join(meta.select("file_path"), "file_path", "left_anti")
                  .unionByName(meta))
     return new_nodes, new_edges, new_state
+
+
+# Expected-result SQL (DuckDB, tables as views under their own names) for
+# changed_files at the later commit; tests compare the job with it.
+CHANGED_FILES_SQL = """
+WITH sel AS (
+  SELECT DISTINCT file_path, content, string_split(file_path, '/') AS seg FROM source_files
+  WHERE repo_commit = '5d07b3f' AND suffix(file_path, '.py') AND NOT list_contains(seg, '.git')
+    AND NOT (starts_with(seg[-1], 'test_') OR suffix(seg[-1], '_test.py')
+             OR seg[-1] IN ('setup.py', 'conftest.py', '__init__.py')
+             OR list_has_any(seg[1:len(seg) - 1], ['test', 'tests']))),
+h AS (SELECT file_path, sha256(regexp_replace(TRY(decode(content)), '\\r\\n?', chr(10), 'g')) AS new_hash
+      FROM sel)
+SELECT h.file_path, s.file_hash AS old_hash, h.new_hash,
+  CASE WHEN h.new_hash IS NULL THEN 'error' WHEN s.file_path IS NULL THEN 'added'
+       WHEN s.file_hash = h.new_hash THEN 'unchanged' ELSE 'modified' END AS status
+FROM h LEFT JOIN file_state s ON s.file_path = h.file_path
+"""

@@ -88,3 +88,19 @@ def approx_name_cardinality(nodes: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (nodes.where(F.col("node_type").isNotNull() & F.col("name").isNotNull())
             .groupBy("node_type")
             .agg(F.approx_count_distinct("name", rsd).alias("distinct_names")))
+
+
+# Expected-result SQL (DuckDB, tables as views under their own names) for
+# identical_files at the base commit; tests compare the job with it.
+IDENTICAL_FILES_SQL = """
+WITH sel AS (
+  SELECT DISTINCT file_path, content, string_split(file_path, '/') AS seg FROM source_files
+  WHERE repo_commit = 'a41c9e2' AND suffix(file_path, '.py') AND NOT list_contains(seg, '.git')
+    AND NOT (starts_with(seg[-1], 'test_') OR suffix(seg[-1], '_test.py')
+             OR seg[-1] IN ('setup.py', 'conftest.py', '__init__.py')
+             OR list_has_any(seg[1:len(seg) - 1], ['test', 'tests']))),
+h AS (SELECT file_path, sha256(regexp_replace(TRY(decode(content)), '\\r\\n?', chr(10), 'g')) AS file_hash
+      FROM sel WHERE TRY(decode(content)) IS NOT NULL)
+SELECT file_hash, list_sort(list(DISTINCT file_path)) AS paths, count(DISTINCT file_path) AS copies
+FROM h GROUP BY file_hash HAVING count(DISTINCT file_path) >= 2
+"""

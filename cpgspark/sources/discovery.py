@@ -134,3 +134,14 @@ kept AS (
 SELECT (SELECT count(*) FROM found) AS total_files, (SELECT count(*) FROM kept) AS kept_files,
        (SELECT count(*) FROM found) - (SELECT count(*) FROM kept) AS excluded_files
 """
+DECODE_SOURCES_SQL = f"""
+WITH sel AS ({FILTER_SOURCES_SQL}),
+dec AS (SELECT file_path, content, TRY(decode(content)) AS raw FROM sel)
+SELECT file_path, regexp_replace(raw, '\\r\\n?', chr(10), 'g') AS text,
+       CASE WHEN content IS NULL THEN 'FileNotFoundError'
+            WHEN raw IS NULL THEN 'UnicodeDecodeError' END AS error_type
+FROM dec
+"""
+LIMIT_SOURCES_SQL = f"""
+SELECT file_path, content FROM ({FILTER_SOURCES_SQL}) ORDER BY file_path LIMIT 30
+"""
