@@ -430,3 +430,61 @@ HOT_FILE_KEYS_SQL = """
 SELECT decode(key) AS key, count(*) AS records FROM edge_topic WHERE key IS NOT NULL GROUP BY key
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM edge_topic)
 """
+_RFC3339_DUCKDB = (
+    r"regexp_full_match(ts, '\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})')"
+    r" AND try_strptime(substr(ts, 1, 10), '%Y-%m-%d') IS NOT NULL"
+    r" AND TRY_CAST(substr(ts, 12, 2) AS INTEGER) <= 23 AND TRY_CAST(substr(ts, 15, 2) AS INTEGER) <= 59"
+    r" AND TRY_CAST(substr(ts, 18, 2) AS INTEGER) <= 60"
+    r" AND (regexp_extract(ts, '([+-])(\d{2}):(\d{2})$', 2) = ''"
+    r"      OR (TRY_CAST(regexp_extract(ts, '([+-])(\d{2}):(\d{2})$', 2) AS INTEGER) <= 23"
+    r"          AND TRY_CAST(regexp_extract(ts, '([+-])(\d{2}):(\d{2})$', 3) AS INTEGER) <= 59))")
+_TOPIC_TABLES = {NODES_TOPIC: "node_topic", EDGES_TOPIC: "edge_topic",
+                 METADATA_TOPIC: "metadata_topic", ERRORS_TOPIC: "error_topic"}
+
+
+def _contract_sql(topic: str) -> str:
+    """Expected-result SQL (DuckDB) of one topic's contract violations, built
+    from the same rule table the job uses, with DuckDB's own JSON types."""
+    rules = EVENT_CONTRACTS[topic]
+    checks = []
+    for m, (jtype, nullable, required) in rules.items():
+        jt = f"json_type(v, '$.{m}')"
+        if required:
+            checks.append(f"CASE WHEN {jt} IS NULL THEN 'required:{m}' END")
+        good = f"{jt} = 'VARCHAR'" if jtype == "string" else f"{jt} IN ('UBIGINT', 'BIGINT')"
+        if nullable:
+            good = f"({good} OR {jt} = 'NULL')"
+        checks.append(f"CASE WHEN {jt} IS NOT NULL AND NOT {good} THEN 'type:{m}' END")
+        if m in PATTERN_MEMBERS:
+            pat = "[0-9a-f]{64}" if m == "file_hash" else "[0-9a-f]{16,64}"
+            checks.append(f"CASE WHEN {jt} = 'VARCHAR' AND NOT regexp_full_match(v->>'$.{m}', '{pat}')"
+                          f" THEN 'pattern:{m}' END")
+        if m in MINIMUM_ZERO:
+            checks.append(f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+                          f" AND TRY_CAST(v->>'$.{m}' AS DOUBLE) < 0 THEN 'minimum:{m}' END")
+    checks.append("CASE WHEN json_type(v, '$.schema_version') IS NOT NULL AND"
+                  " (json_type(v, '$.schema_version') <> 'VARCHAR' OR v->>'$.schema_version' <> 'v1')"
+                  " THEN 'const:schema_version' END")
+    checks.append(f"CASE WHEN ts IS NOT NULL AND NOT coalesce({_RFC3339_DUCKDB}, false)"
+                  " THEN 'format:event_timestamp' END")
+    if topic == EDGES_TOPIC:
+        types = ", ".join(f"'{t}'" for t in EDGE_TYPES)
+        checks.append("CASE WHEN json_type(v, '$.edge_type') IS NOT NULL AND"
+                      f" (json_type(v, '$.edge_type') <> 'VARCHAR' OR v->>'$.edge_type' NOT IN ({types}))"
+                      " THEN 'enum:edge_type' END")
+    allowed = ", ".join(f"'{m}'" for m in rules)
+    return f"""
+SELECT topic, "partition", "offset", CASE WHEN v IS NULL THEN ['json'] ELSE list_sort(list_distinct(
+  list_filter([{", ".join(checks)}], lambda x: x IS NOT NULL)
+  || list_transform(list_filter(json_keys(v), lambda k: NOT list_contains([{allowed}], k)),
+                    lambda k: 'extra:' || k))) END AS violations
+FROM (SELECT topic, "partition", "offset", v,
+             CASE WHEN json_type(v, '$.event_timestamp') = 'VARCHAR' THEN v->>'$.event_timestamp' END AS ts
+      FROM (SELECT topic, "partition", "offset",
+                   CASE WHEN coalesce(json_valid(TRY(decode(value))), false)
+                         AND json_type(TRY(decode(value))) = 'OBJECT' THEN TRY(decode(value)) END AS v
+            FROM {_TOPIC_TABLES[topic]}))"""
+
+
+CHECK_CONTRACT_SQL = ("SELECT * FROM (" + "\nUNION ALL\n".join(_contract_sql(t) for t in EVENT_CONTRACTS)
+                      + ") WHERE len(violations) > 0")
