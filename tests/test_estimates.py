@@ -35,3 +35,20 @@ def test_loc_percentiles_within_one_percent_rank(spark, data_root, folder):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, v in enumerate(values) if v == got[col]]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicates_against_all_pairs(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    texts = {r["file_path"]: r["text"] for r in rows_of(stores.decoded_sources(spark, path))
+             if r["text"] is not None}
+    sets = {p: {line.strip() for line in t.splitlines() if line.strip()} for p, t in texts.items()}
+    got = {(r["path_a"], r["path_b"]): r["similarity"] for r in rows_of(stores.near_duplicate_files(spark, path))}
+    paths = sorted((p for p in sets if sets[p]), key=lambda p: p.encode())
+    for i, a in enumerate(paths):
+        for b in paths[i + 1:]:
+            sim = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if sim >= 0.9:
+                assert abs(got[(a, b)] - sim) <= 0.05
+            elif sim < 0.7:
+                assert (a, b) not in got
