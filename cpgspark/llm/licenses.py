@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgspark.llm.storage import read
+from cpgspark.llm.words import words
 
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 MORE_PHRASES = {
@@ -37,8 +38,6 @@ FREEDOM = [
 ]
 UNKNOWN, EXCEPTION = 0.4, 0.1  # WITH adds an exception's freedom
 
-# A-Z count as a-z; every other ASCII character but letters and digits parts words.
-WORDS = bytes(ord(chr(i).lower()) if chr(i).isalnum() and i < 128 else i if i > 127 else 32 for i in range(256))
 TOKEN = re.compile(rb"\s*(\(|\)|[A-Za-z0-9.+:-]+)")
 BINDS = {"OR": 1, "AND": 2, "WITH": 3}
 
@@ -136,8 +135,8 @@ def automaton() -> ahocorasick.Automaton:
 
 def scan(text: bytes) -> dict:
     """Word count, places of base phrases, labels and score of one text."""
-    words = text.translate(WORDS).split()
-    line = b" %b " % b" ".join(words)
+    found = words(text)
+    line = b" %b " % b" ".join(found)
     places, base, labels = [], set(), set()
     score = 1.0
     for end, (length, label, is_base) in automaton().iter(line.decode("latin-1")):
@@ -152,7 +151,7 @@ def scan(text: bytes) -> dict:
         score = min(score, value)
     # A place starts with a space; as many words stand before it as spaces.
     before = lambda place: line.count(b" ", 0, place)
-    return {"n_words": len(words), "n_base": len(places), "first_word": before(min(places)) if places else None,
+    return {"n_words": len(found), "n_base": len(places), "first_word": before(min(places)) if places else None,
             "last_word": before(max(places)) if places else None, "base_labels": ",".join(sorted(base)),
             "labels": ",".join(sorted(labels)), "score": score}
 
