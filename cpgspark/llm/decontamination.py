@@ -11,7 +11,7 @@ five-word shingles of the item's question and answer.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from math import log
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgspark.llm.blockmax import BlockMaxIndex
-from cpgspark.llm.storage import read, saved
+from cpgspark.llm.storage import read, rows_where
 from cpgspark.llm.words import shingles, words
 
 K1, B = 1.2, 0.75
@@ -125,35 +125,43 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          pa.schema([("item_id", pa.int64()), ("n", pa.int64()), ("words", pa.list_(pa.binary()))]))
 
 
+def item_indexes(items: DataFrame, least: float = 0.6, index_items: int = 4_000) -> Iterator[ItemIndex]:
+    """Indexes of about ``index_items`` items each, with word counts over all of them.
+
+    ``items``: item_id, question, answer; repeated rows count once.  Items without
+    words are left out.  Only one index is held at a time.
+    """
+    items = items.select(F.col("item_id").cast("long"), F.col("question").cast("binary"), F.col("answer").cast("binary")).distinct()
+    split = items.mapInArrow(_words, "item_id long, n long, words array<binary>").where("n > 0")
+    total, mean = split.agg(F.count(F.lit(1)), F.avg("n")).first()
+    spread = split.select("item_id", F.explode("words").alias("word")).groupBy("word").count()
+    parts = max(1, -(-total // index_items))
+    for part in range(parts):
+        mine = F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part
+        held = split.where(mine).select(F.explode("words").alias("word")).distinct().join(spread, "word")
+        index = ItemIndex([tuple(map(_plain, row)) for row in items.where(mine).collect()],
+                          {bytes(word): n for word, n in held.collect()}, total, mean or 1.0, least)
+        if index.ids:
+            yield index
+
+
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.6,
-               least_overlap: float = 0.8, index_items: int = 4_000) -> DataFrame:
+               least_overlap: float = 0.8) -> DataFrame:
     """(document, item) pairs where a document holds a test item.
 
     ``items``: item_id, question, answer.  Returns doc_id, item_id, score (BM25
     against the item's own, ``least`` or more) and the shares of the question's
     and answer's five-word shingles in the passage, each ``least_overlap`` or more.
     Null texts count as empty; an item without words matches nothing, one without
-    an answer only by its question.  Repeated documents give repeated rows.
-
-    One index holds ``index_items`` items or so; more items are searched index by
-    index, each in a pass of its own, with word counts over all of them.
+    an answer only by its question.  Repeated documents give repeated rows.  Every
+    index of ``item_indexes`` is searched in a pass of its own.
     """
     spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long"), F.col("question").cast("binary"), F.col("answer").cast("binary")).distinct()
-    split = items.mapInArrow(_words, "item_id long, n long, words array<binary>").where("n > 0")
-    total, mean = split.agg(F.count(F.lit(1)), F.avg("n")).first()
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string").cast("binary"))
-    spread = split.select("item_id", F.explode("words").alias("word")).groupBy("word").count()
-    passes = max(1, -(-total // index_items))
     found = None
-    for turn in range(passes):
-        mine = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn
-        held = split.where(mine).select(F.explode("words").alias("word")).distinct().join(spread, "word")
-        index = ItemIndex([tuple(map(_plain, row)) for row in items.where(mine).collect()],
-                          defaultdict(lambda: 1, {bytes(word): n for word, n in held.collect()}), total, mean or 1.0, least)
-        if index.ids:
-            hits = texts.mapInArrow(_searched(spark.sparkContext.broadcast(index), least_overlap), HIT)
-            found = hits if found is None else found.unionByName(hits)
+    for index in item_indexes(items, least):
+        hits = texts.mapInArrow(_searched(spark.sparkContext.broadcast(index), least_overlap), HIT)
+        found = hits if found is None else found.unionByName(hits)
     return spark.createDataFrame([], HIT) if found is None else found
 
 
@@ -170,10 +178,13 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
                             F.regexp_extract("text", parts, 2).alias("answer"))
 
 
-def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no test item was found; a null doc_id stays."""
-    found = saved(find_items(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def without_items(docs: DataFrame, items: DataFrame, least_overlap: float = 0.8) -> DataFrame:
+    """The documents in which ``find_items`` finds no test item."""
+    for index in item_indexes(items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = rows_where(docs, lambda text, shared=shared: not any(
+            min(question, answer) >= least_overlap for _, question, answer in shared.value.search(text or b"").values()))
+    return docs
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "text_sha256")
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each text, with all its columns.  Of rows with one id and one
+    text any may stay."""
+    kept = mark_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_kept"))
+    rows = docs.withColumn("_sha256", F.sha2(without_white_space(F.col(text_col)), 256))
+    return (rows.join(kept, (F.col("_sha256") == F.col("_kept")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+            .dropDuplicates([id_col, "_sha256"]).drop("_sha256"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return mark_copies(read(spark, tables_dir, "documents"))

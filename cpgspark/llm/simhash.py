@@ -171,6 +171,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return marks.join(group, "mark", "left").select(F.col("id").alias(id_col), "mark", "component_id")
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: int) -> DataFrame:
+    """The document with the smallest id of each component, with all its columns.
+    Documents without an id stay."""
+    dropped = (near_copies(docs, id_col, text_col, **settings).where(F.col(id_col) != F.col("component_id"))
+               .select(id_col).distinct())
+    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+
+
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its component."""
     found = near_copies(read(spark, tables_dir, "documents"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cpgspark.session import apply_recommended_conf, new_work_dir
@@ -20,3 +23,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rows_where(docs: DataFrame, keep: Callable[[bytes | None], bool], text_col: str = "text") -> DataFrame:
+    """The rows whose text passes ``keep``, with all their columns and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.string()).cast(pa.binary())
+            yield batch.filter(pa.array([keep(text.as_py()) for text in texts], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgspark.llm.blockmax import BlockMaxIndex
-from cpgspark.llm.storage import read, saved
+from cpgspark.llm.storage import read, rows_where, saved
 from cpgspark.llm.words import shingles, words
 
 WEAKEST = 0.1  # of the best term's chi-squared value
@@ -168,6 +168,12 @@ def score_texts(docs: DataFrame, neighbours: Neighbours, id_col: str = "doc_id",
     return texts.mapInArrow(run, "doc_id long, score double, evidence array<bigint>")
 
 
+def without_toxic(docs: DataFrame, neighbours: Neighbours, least: float = 0.5) -> DataFrame:
+    """The documents that score below ``least``."""
+    model = docs.sparkSession.sparkContext.broadcast(neighbours)
+    return rows_where(docs, lambda text: model.value.score(text)[0] < least)
+
+
 def held_out(doc_id: str) -> Column:
     """Whether a document is kept from training: a fifth of them, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
