@@ -55,8 +55,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rank = F.struct((-F.col("_chars")).alias("c"), F.col("_id").isNull().alias("n"), F.col("_id").alias("i"))
     dealt = (texts.withColumn("_part", F.when(is_hot, F.pmod(F.xxhash64("_id"), F.lit(spread)))
                               .otherwise(F.lit(-1)))
-             .repartitionByRange("_norm", "_part"))
-    same = Window.partitionBy("_norm", "_part")
+             .withColumns({"_start": F.substring("_norm", 1, 32), "_hash": F.xxhash64("_norm")})
+             .repartitionByRange("_start", "_hash", "_part"))
+    same = Window.partitionBy("_start", "_hash", "_part", "_norm")
     order = same.orderBy(F.desc("_chars"), F.asc_nulls_last("_id"))
     compared = dealt.select(
         "_id", "_part", F.sha2("_norm", 256).alias("text_sha256"),
