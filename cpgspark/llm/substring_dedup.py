@@ -11,10 +11,11 @@ text gives repeated phrases wherever it stands.
 1. Of equal phrases, the first in corpus order stays and all others are repeated
    as a whole.  Copies inside one task are settled there and never shuffled.
 2. Different phrases with one trigger may still share strings: where copies
-   begin, end or differ.  Only their strings are sorted one by one.
+   begin, end or differ.  Only those phrases are sorted by trigger and compared
+   string by string, in corpus order.
 3. Each document drops the union of its repeated places.
 
-The result is exact but for collisions of 128-bit hashes.
+The result is exact but for texts that collide in two 64-bit hashes at once.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 
 from cpgspark.llm.storage import read, saved
 
-GRAM = 40  # bytes under the rolling hash; strings must be longer
+NO_ID = -(1 << 62)
+GRAM = 28  # bytes under the rolling hash; strings must be longer
 STRETCH = 1 << 20  # bytes that are parsed together
 PLACE_BITS = 40  # of a place; a tie-break for documents with one id stands above
 BYTE = np.array([xxhash.xxh64_intdigest(bytes([i])) for i in range(256)], dtype=np.uint64)
@@ -44,10 +46,12 @@ def _rolling(data: np.ndarray) -> np.ndarray:
         size = min(len(left), len(right))
         return left[:size] * np.uint64(pow(FACTOR, n, 1 << 64)) + right[:size]
 
-    powers = {1: BYTE[data]}
-    for n in (1, 2, 4, 8, 16):
-        powers[2 * n] = joined(powers[n], powers[n][n:], n)
-    found = joined(powers[32], powers[8][32:], 8)
+    part, n, found, done = BYTE[data], 1, None, 0
+    while n <= GRAM:
+        if GRAM & n:
+            found = part if found is None else joined(part, found[n:], done)
+            done += n
+        part, n = joined(part, part[n:], n), 2 * n
     found ^= found >> np.uint64(32)
     found *= np.uint64(FACTOR)
     return found ^ found >> np.uint64(29)
@@ -124,16 +128,37 @@ def _parsed(size: int):
     return run
 
 
-def _strings(size: int):
-    """Every string of the phrases that ``edges`` lists for a text."""
+def _cut(size: int):
+    """The bytes of the phrases that ``edges`` lists for a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, tie, text, edges in zip(*(batch.column(i) for i in range(4))):
-                doc, tie, data = doc.as_py(), tie.as_py(), memoryview(text.as_py())
-                places = np.unique(np.concatenate([np.arange(e["place"], e["place"] + e["width"]) for e in edges.as_py()]))
-                keys = [xxhash.xxh3_128_digest(data[at:at + size]) for at in (places - tie).tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(np.full(len(places), doc)), pa.array(places)],
-                                                 ["string", "doc", "place"])
+                tie, data, edges = tie.as_py(), text.as_py(), edges.as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([e["trigger"] for e in edges]), pa.array([doc.as_py()] * len(edges)), pa.array([e["place"] for e in edges]),
+                     pa.array([data[e["place"] - tie:e["place"] - tie + e["width"] + size - 1] for e in edges], pa.binary())],
+                    ["trigger", "doc", "place", "bytes"])
+    return run
+
+
+def _late(size: int):
+    """Strings that an earlier phrase of their trigger holds; phrases come by trigger in corpus order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, {}
+        for batch in batches:
+            out = []
+            for trigger, doc, place, data in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                if trigger != last:
+                    last, seen = trigger, {}
+                for at in range(len(data) - size + 1):
+                    # Equal rows share a place; neither is earlier.
+                    if seen.setdefault(data[at:at + size], (doc, place + at)) != (doc, place + at):
+                        out.append((doc, place + at))
+            # Neighbouring strings travel as one span.
+            doc, place = (np.array([x[i] for x in out], dtype=np.int64) for i in (0, 1))
+            begin = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)][:len(out)])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[begin]), pa.array(place[begin]), pa.array(np.diff(np.r_[begin, len(out)]))],
+                                             ["doc", "place", "width"])
     return run
 
 
@@ -141,7 +166,7 @@ def _kept(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for tie, text, spans in zip(*(batch.column(i) for i in (2, 3, 4))):
+            for tie, text, spans in zip(*(batch.column(i) for i in (1, 2, 3))):
                 data, stop, kept, removed, runs = text.as_py(), 0, [], 0, 0
                 for span in sorted(spans.as_py() or (), key=lambda x: x["place"]):
                     start = span["place"] - tie.as_py()
@@ -153,7 +178,7 @@ def _kept(size: int):
                         removed, stop = removed + end - stop, end
                 out.append((len(data), removed, runs, b"".join(kept) + data[stop:]))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[i] for x in out], t) for i, t in enumerate(
-                (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
 
@@ -165,29 +190,30 @@ def drop_repeats(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_
     follow by a hash of their text; equal rows are one document and fare alike.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 62))).alias("doc"),
+    # Both joins below ask for the same columns of the texts, so they are shuffled once.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit((1 << 20) - 1)), PLACE_BITS).alias("tie"), text.alias("text"))
     phrases = texts.select("doc", "tie", "text").mapInArrow(_parsed(size), "trigger long, phrase long, doc long, place long, width long")
     here = F.struct("doc", "place")
     same = Window.partitionBy("trigger")
     first = F.first(here).over(Window.partitionBy("trigger", "phrase").orderBy("doc", "place"))
-    marks = phrases.select("doc", "place", "width", first.alias("first"), F.min("phrase").over(same).alias("low"),
+    marks = phrases.select("trigger", "doc", "place", "width", first.alias("first"), F.min("phrase").over(same).alias("low"),
                            F.max("phrase").over(same).alias("high"))
     repeated = (F.col("width") < 0) | (F.col("first") != here)
-    marks = saved(marks.select("doc", "place", F.abs("width").alias("width"), repeated.alias("repeated"),
+    marks = saved(marks.select("trigger", "doc", "place", F.abs("width").alias("width"), repeated.alias("repeated"),
                                (F.col("low") != F.col("high")).alias("edge")).where("repeated OR edge"), "phrases")
     tie = F.col("place") - F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-    by_text = lambda rows, name: (rows.groupBy("doc", tie.alias("tie"))
-                                  .agg(F.collect_list(F.struct("place", "width")).alias(name)))
-    edges = by_text(marks.where("NOT repeated"), "edges")
-    strings = (texts.join(edges, ["doc", "tie"]).select("doc", "tie", "text", "edges").dropDuplicates(["doc", "tie"])
-               .mapInArrow(_strings(size), "string binary, doc long, place long"))
-    first = F.min(here).over(Window.partitionBy("string"))
-    late = strings.withColumn("first", first).where(F.col("first") != here).select("doc", "place", F.lit(1).cast("long").alias("width"))
+    by_text = lambda rows, name, *more: (rows.groupBy("doc", tie.alias("tie"))
+                                         .agg(F.collect_list(F.struct("place", "width", *more)).alias(name)))
+    edges = by_text(marks.where("NOT repeated"), "edges", "trigger")
+    cut = (texts.join(edges, ["doc", "tie"]).select("doc", "tie", "text", "edges")
+           .mapInArrow(_cut(size), "trigger long, doc long, place long, bytes binary"))
+    late = (cut.repartition("trigger").sortWithinPartitions("trigger", "doc", "place")
+            .mapInArrow(_late(size), "doc long, place long, width long"))
     spans = by_text(marks.where("repeated").select("doc", "place", "width").unionByName(late), "spans")
-    return (texts.join(spans, ["doc", "tie"], "left").select("doc_id", "doc", "tie", "text", "spans")
-            .mapInArrow(_kept(size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return (texts.join(spans, ["doc", "tie"], "left").select("doc", "tie", "text", "spans")
+            .mapInArrow(_kept(size), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
+            .select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
