@@ -31,6 +31,8 @@ class Encoder:
         self.most = most
         self.spaced: dict[str, bytes] = {}  # by the word behind one space, or by line break and word
         self.exact: dict[str, bytes] = {}
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.drops_space = encode("a b") == encode("\n\ta\xa0 b ") == encode("a") + encode("b")
 
     def _look_up(self, units: list[str], known: dict[str, bytes], space: str) -> bytes:
         found = list(map(known.get, units))
@@ -46,6 +48,8 @@ class Encoder:
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if self.drops_space and not any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # which split() takes for white space
+            return self._look_up(text.split(), self.exact, "")
         if RUN.search(text):
             return self._look_up(UNIT.findall(text), self.exact, "")
         first, *units = text.replace("\n", " \n").split(" ")
