@@ -34,12 +34,21 @@ def is_utf8(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(value.cast("string")), F.lit(False))
 
 
+END_MARK = "end of value"
+
+
 def parse_object(value: Column) -> Column:
-    """Variant of a binary value holding one JSON object, else null."""
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    return F.when(is_utf8(value) & F.ltrim(text).startswith("{")
-                  & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """Variant of a binary value holding exactly one JSON object, else null.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of a list whose second one marks the end: anything behind the object
+    breaks the list or moves the mark.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]')))
+    element = lambda at, kind: F.try_variant_get(listed, f"$[{at}]", kind)
+    first = element(0, "variant")
+    return F.when(is_utf8(value) & (element(1, "string") == END_MARK) & element(2, "variant").isNull()
+                  & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def with_object(records: DataFrame) -> DataFrame:

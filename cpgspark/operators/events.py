@@ -171,7 +171,7 @@ def _violations(topic: str) -> Column:
             checks.append(F.when(s.isNotNull() & ~s.rlike(PATTERN_MEMBERS[name]),
                                  F.lit(f"pattern:{name}")))
         if name in MINIMUM_ZERO:
-            checks.append(F.when(J.number_member(name) < 0, F.lit(f"minimum:{name}")))
+            checks.append(F.when(J.is_integer(name) & (J.number_member(name) < 0), F.lit(f"minimum:{name}")))
     sv = J.string_member("schema_version")
     checks.append(F.when(J.present("schema_version") & ~F.coalesce(sv == "v1", F.lit(False)),
                          F.lit("const:schema_version")))
@@ -460,7 +460,7 @@ def _contract_sql(topic: str) -> str:
             checks.append(f"CASE WHEN {jt} = 'VARCHAR' AND NOT regexp_full_match(v->>'$.{m}', '{pat}')"
                           f" THEN 'pattern:{m}' END")
         if m in MINIMUM_ZERO:
-            checks.append(f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+            checks.append(f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT')"
                           f" AND TRY_CAST(v->>'$.{m}' AS DOUBLE) < 0 THEN 'minimum:{m}' END")
     checks.append("CASE WHEN json_type(v, '$.schema_version') IS NOT NULL AND"
                   " (json_type(v, '$.schema_version') <> 'VARCHAR' OR v->>'$.schema_version' <> 'v1')"

@@ -34,13 +34,11 @@ def duplicate_files(file_state: DataFrame) -> DataFrame:
 
 
 def _shown(value: Column, numeric: bool) -> Column:
-    """The value as Python prints it in the issue text: quoted text, digits
-    for numbers, None for null."""
+    """The value in the issue text: text in single quotes, digits for numbers,
+    None for null."""
     if numeric:
         return F.coalesce(value.cast("string"), F.lit("None"))
-    quoted = F.when(value.contains("'") & ~value.contains('"'), F.concat(F.lit('"'), value, F.lit('"'))) \
-        .otherwise(F.concat(F.lit("'"), value, F.lit("'")))
-    return F.coalesce(quoted, F.lit("None"))
+    return F.coalesce(F.concat(F.lit("'"), value, F.lit("'")), F.lit("None"))
 
 
 def metadata_quality(file_state: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from cpgspark.schemas import (EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_T
 
 SCHEMA_VERSION = "v1"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
-EVENT_COLUMNS = ["topic", "key", "value", "seq"]
 
 
 def _envelope(run_time: str) -> list[Column]:
@@ -29,13 +28,13 @@ def _envelope(run_time: str) -> list[Column]:
 
 
 def _json(topic: str, df: DataFrame, members: list[Column]) -> DataFrame:
-    return df.select(F.lit(topic).alias("topic"), F.col("file_path").alias("key"),
+    return df.select(F.lit(topic).alias("topic"), F.col("file_path").alias("key"), "repo_commit",
                      F.to_json(F.struct(*members), JSON_OPTIONS).alias("value"), "seq")
 
 
 def encode_events(build: CpgBuild, run_time: str, repo: str | None = None) -> DataFrame:
     """Node, edge, metadata and error events of a build, as (topic, key,
-    value, seq); ``seq`` is the production order within a file and topic."""
+    repo_commit, value, seq); ``seq`` is the production order within a file and topic."""
     repo_col = [F.lit(repo).alias("repo")] if repo else []
     c = F.col
     nodes = _json(NODES_TOPIC, build.nodes, [
@@ -63,20 +62,26 @@ def topic_partition(topic: Column, key: Column) -> Column:
     return F.pmod(F.xxhash64(key), count).cast("int")
 
 
-def to_topic_records(events: DataFrame, offset_base: Column | int = 0) -> DataFrame:
-    """Events in topic-record layout with partitions and increasing offsets."""
+def next_offset(records: DataFrame) -> int:
+    """An offset behind all that ``records`` hold."""
+    return records.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+
+
+def to_topic_records(events: DataFrame, first_offset: int = 0,
+                     order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Events in topic-record layout with partitions and offsets that increase
+    along ``order`` within a key, from ``first_offset`` on."""
     keyed = events.withColumn("partition", topic_partition(F.col("topic"), F.col("key")))
-    ordered = (keyed.repartitionByRange("topic", "partition", "key", "seq")
-               .sortWithinPartitions("topic", "partition", "key", "seq"))
-    base = offset_base if isinstance(offset_base, Column) else F.lit(offset_base)
+    by = ("topic", "partition", "key", *order)
+    ordered = keyed.repartitionByRange(*by).sortWithinPartitions(*by)
     return ordered.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         "topic", "partition",
-        (F.monotonically_increasing_id() + base.cast("long")).alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
-def append_topics(events: DataFrame, out_dir: str, offset_base: Column | int = 0) -> None:
+def append_topics(events: DataFrame, out_dir: str, first_offset: int = 0) -> None:
     """Append events to ``out_dir``, one folder per topic."""
-    (to_topic_records(events, offset_base).write.mode("append")
+    (to_topic_records(events, first_offset).write.mode("append")
      .partitionBy("topic").parquet(out_dir))

@@ -12,11 +12,11 @@ from cpgspark.operators import state as ST
 from cpgspark.operators.graph_queries import tagged_counts
 from cpgspark.operators.incremental import apply_reparse, changed_files, tombstones
 from cpgspark.operators.extract import CpgBuild
-from cpgspark.operators.publish import append_topics, encode_events
+from cpgspark.operators.publish import append_topics, encode_events, next_offset
 from cpgspark.plans.extraction import BASE_COMMIT, LATER_COMMIT, decoded_sources
 from cpgspark.schemas import EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_TOPIC
 from cpgspark.session import new_work_dir
-from cpgspark.sources.tables import read_table, read_topics
+from cpgspark.sources.tables import has_files, read_table, read_topics
 
 
 def _topic(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -141,10 +141,11 @@ def publish_cpg_events(spark: SparkSession, d: str, commit: str = BASE_COMMIT,
     out_dir = out_dir or new_work_dir(spark, "topics")
     build = CpgBuild(decoded_sources(spark, d, commit)).persist()
     try:
-        append_topics(encode_events(build, run_time, repo), out_dir)
+        first = next_offset(spark.read.parquet(out_dir)) if has_files(spark, out_dir) else 0
+        append_topics(encode_events(build, run_time, repo), out_dir, first)
     finally:
         build.unpersist()
-    return spark.read.parquet(out_dir).select(
+    return spark.read.parquet(out_dir).where(F.col("offset") >= first).select(
         "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 

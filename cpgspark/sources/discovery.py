@@ -62,9 +62,8 @@ def filter_sources(sources: DataFrame, commit: str) -> DataFrame:
 
 def limit_sources(selected: DataFrame, n: int) -> DataFrame:
     """The ``n`` smallest paths in binary order; 0 means all."""
-    if not n:
-        return selected
-    return selected.orderBy("file_path").limit(n)
+    ordered = selected.orderBy("file_path")
+    return ordered.limit(n) if n > 0 else ordered
 
 
 def decode_sources(selected: DataFrame) -> DataFrame:

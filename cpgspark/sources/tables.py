@@ -43,9 +43,15 @@ def read_topics(spark: SparkSession, tables_dir: str,
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table as a streaming source: the folder, filtered to the table's file
-    name, read with its declared schema (a file source needs a schema)."""
+    """A table as a streaming source, read with its declared schema.
+
+    A table stored as a folder of files is streamed file by file.  A table that
+    is one file is streamed from the folder around it, filtered to its name.
+    """
     apply_recommended_conf(spark)
+    path = table_path(tables_dir, name)
+    if _is_folder(spark, path):
+        return stream_folder(spark, path, name, max_files_per_trigger)
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:
@@ -53,6 +59,19 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(tables_dir.rstrip("/"))
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds anything."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(where) and len(store.listStatus(where)) > 0
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(where) and store.getFileStatus(where).isDirectory()
+
+
 def stream_folder(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files of a known table as a streaming source."""

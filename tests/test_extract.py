@@ -8,35 +8,36 @@ from pyspark.sql import functions as F
 
 from tests.helpers import build_from_texts, rows_of
 
-SAMPLE = '''
-class Model:
-    def forward(self, x):
-        if x > 0:
-            y = x + 1
-        else:
-            y = g(x)
-        return y
-
-def g(v):
-    return v * 2
+SAMPLE = '''def total(prices):
+    amount = 0
+    for price in prices:
+        amount = amount + tax(price)
+    return amount
+
+def tax(price):
+    return price
+
+class Basket:
+    def pay(self, card):
+        while card:
+            card = total(card)
 '''
 
-# Hand-derived node IDs of the sample, in pre-order (sha256 of
-# 'path|scope|type|index', first 24 hex characters).
-GOLDEN_NODES = [
-    ("Module", "", 0, "52504a68222fce273fcf4661"),
-    ("ClassDef", "", 0, "76e4e9e8777ae41940544197"),
-    ("FunctionDef", "Model", 0, "02cf21b6e8003db9a2a33b12"),
-    ("If", "Model.forward", 0, "77791901535a0bd1fd9244f6"),
-    ("Assign", "Model.forward", 0, "5bb849c365403810cea7d2fe"),
-    ("Assign", "Model.forward", 1, "5d8fe42ef149400b6d2b71a8"),
-    ("Call", "Model.forward", 0, "750afa29a5c5b300cf79f6f8"),
-    ("Return", "Model.forward", 0, "5c9052f3826af44e9d7111b7"),
-    ("FunctionDef", "", 0, "9056762be397781a72d31d7d"),
-    ("Return", "g", 0, "b3746b5d6f7957efde6fb4e1"),
+# Kind, scope and index of each kept node in source order, read off by hand.
+PLACES = [
+    ("Module", "", 0), ("FunctionDef", "", 0), ("Assign", "total", 0), ("For", "total", 0), ("Assign", "total", 1),
+    ("Call", "total", 0), ("Return", "total", 0), ("FunctionDef", "", 1), ("Return", "tax", 0), ("ClassDef", "", 0),
+    ("FunctionDef", "Basket", 0), ("While", "Basket.pay", 0), ("Assign", "Basket.pay", 0), ("Call", "Basket.pay", 0),
 ]
 
 
+def _id(*parts):
+    return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:24]
+
+
+GOLDEN_NODES = [(kind, scope, at, _id("shop.py", scope, kind, at)) for kind, scope, at in PLACES]
+
+
 def _edges(build, edge_type=None):
     df = build.edges if edge_type is None else build.edges.where(F.col("edge_type") == edge_type)
     return rows_of(df)
@@ -47,38 +48,39 @@ def _pairs(build, edge_type):
 
 
 def test_golden_node_ids(spark):
-    build = build_from_texts(spark, {"<sample>": SAMPLE})
+    build = build_from_texts(spark, {"shop.py": SAMPLE})
     got = sorted((r["node_type"], r["scope"], r["sibling_index"], r["node_id"]) for r in rows_of(build.nodes))
     assert got == sorted(GOLDEN_NODES)
-    key = "<sample>||Module|0"
-    assert hashlib.sha256(key.encode()).hexdigest()[:24] == GOLDEN_NODES[0][3]
 
 
 def test_golden_edges(spark):
-    build = build_from_texts(spark, {"<sample>": SAMPLE})
+    build = build_from_texts(spark, {"shop.py": SAMPLE})
     ids = [n[3] for n in GOLDEN_NODES]
 
     def pairs(spec):
         return sorted((ids[a], ids[b]) for a, b in spec)
 
-    assert _pairs(build, "AST") == pairs([(0, 1), (1, 2), (2, 3), (3, 4), (3, 5), (5, 6), (2, 7), (0, 8), (8, 9)])
-    assert _pairs(build, "CFG") == pairs([(1, 8), (3, 7), (3, 4), (3, 5)])
-    assert _pairs(build, "CALL") == pairs([(6, 8)])
+    assert _pairs(build, "AST") == pairs([(0, 1), (1, 2), (1, 3), (3, 4), (4, 5), (1, 6), (0, 7), (7, 8), (0, 9),
+                                          (9, 10), (10, 11), (11, 12), (12, 13)])
+    # Statements in a row, then each loop into its body and back.
+    assert _pairs(build, "CFG") == pairs([(1, 7), (7, 9), (2, 3), (3, 6), (3, 4), (4, 3), (11, 12), (12, 11)])
+    assert _pairs(build, "CALL") == pairs([(5, 7), (13, 1)])
     dfg = sorted((e["source_node_id"], e["target_node_id"], e["dfg_variable"]) for e in _edges(build, "DFG"))
-    assert dfg == sorted([(ids[2], ids[3], "x"), (ids[2], ids[4], "x"), (ids[2], ids[5], "x"),
-                          (ids[5], ids[7], "y"), (ids[8], ids[9], "v")])
+    flows = [(1, 3, "prices"), (2, 4, "amount"), (3, 4, "price"), (4, 6, "amount"), (7, 8, "price"), (10, 11, "card"),
+             (10, 12, "card")]
+    assert dfg == sorted((ids[a], ids[b], name) for a, b, name in flows)
     by_id = {e["edge_id"] for e in _edges(build)}
-    assert {"b0f33f26e186a2c77b844115", "b444b35f69b52e434a3acc20", "e9d0f89f52aba6524998ab97"} <= by_id
+    assert {_id("AST", ids[0], ids[1], None), _id("DFG", ids[2], ids[4], "amount")} <= by_id
 
 
 def test_golden_metadata_and_summary(spark):
-    build = build_from_texts(spark, {"<sample>": SAMPLE})
+    build = build_from_texts(spark, {"shop.py": SAMPLE})
     meta = rows_of(build.file_metadata)[0]
-    assert (meta["loc"], meta["num_nodes"], meta["num_edges"]) == (11, 10, 19)
+    assert (meta["loc"], meta["num_nodes"], meta["num_edges"]) == (13, 14, 30)
     assert meta["file_hash"] == hashlib.sha256(SAMPLE.encode()).hexdigest()
     summary = rows_of(build.run_summary)[0]
-    assert summary == {"files_parsed": 1, "files_failed": 0, "nodes": 10, "edges": 19,
-                       "ast_edges": 9, "cfg_edges": 4, "dfg_edges": 5, "call_edges": 1}
+    assert summary == {"files_parsed": 1, "files_failed": 0, "nodes": 14, "edges": 30,
+                       "ast_edges": 13, "cfg_edges": 8, "dfg_edges": 7, "call_edges": 2}
 
 
 def _counts(build, path):
