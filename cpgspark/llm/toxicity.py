@@ -1,8 +1,9 @@
 """Score texts for toxicity by their nearest labelled examples.
 
 Training documents give terms that go with one label: words, and word starts
-so that inflected forms count together.  Labelled examples become TF-IDF
-vectors over these terms in a block-max index, and each document's votes come
+so that inflected forms count together, each also by whether it makes up a
+good part of a text.  Labelled examples become TF-IDF vectors over these terms
+in a block-max index, and each document's votes come
 from its nearest examples by exact cosine, weighted by distance.  A vote also
 counts the examples' base rate, so scores stay calibrated where neighbours are
 few or far.
@@ -24,13 +25,22 @@ from cpgspark.llm.blockmax import BlockMaxIndex
 from cpgspark.llm.storage import read, rows_where, saved
 from cpgspark.llm.words import shingles, words
 
-WEAKEST = 0.1  # of the best term's chi-squared value
-STARTS = (4, 5, 6)  # lengths of word starts, in bytes; they end in * to differ from words
+WEAKEST = 0.05  # of the best term's chi-squared value
+STARTS = (4, 5, 6, 7)  # lengths of word starts, in bytes; they end in * to differ from words
+SHARES = (0, 0.005, 0.01)  # of a text's words; a term that makes up the second or third also counts with one or two % behind it
+
+
+def word_terms(word: bytes) -> list[bytes]:
+    return [word, *(word[:n] + b"*" for n in STARTS if len(word) > n)]
 
 
 def terms_of(found: list[bytes]) -> set[bytes]:
-    distinct = set(found)
-    return distinct.union(*({word[:n] + b"*" for word in distinct if len(word) > n} for n in STARTS))
+    counts: Counter = Counter()
+    for word, count in Counter(found).items():
+        for term in word_terms(word):
+            counts[term] += count
+    return {term + b"%" * level for level, share in enumerate(SHARES) for term, count in counts.items()
+            if count >= share * len(found)}
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,20 +85,26 @@ class Vectors:
     """TF-IDF vectors of unit length over the chosen terms."""
 
     def __init__(self, terms: list[tuple[bytes, int]], n_docs: int):
-        self.number = {term: i for i, (term, _) in enumerate(terms)}
         self.idf = [log((n_docs + 1) / (held + 1)) + 1 for _, held in terms]
+        # By word or word start: the numbers of its terms and the share of the words each asks for.
+        self.number: dict[bytes, list[tuple[int, float]]] = {}
+        for i, (term, _) in enumerate(terms):
+            plain = term.rstrip(b"%")
+            self.number.setdefault(plain, []).append((i, SHARES[len(term) - len(plain)]))
+        self.heads = {term.rstrip(b"*")[:STARTS[0]] for term in self.number}
 
     def of(self, text: bytes | None) -> dict[int, float]:
         found = words(text)
         counts: Counter = Counter()
-        known = self.number
-        for word in set(found):
-            own = [known[term] for term in (word, *(word[:n] + b"*" for n in STARTS if len(word) > n)) if term in known]
-            if own:
-                counts.update(dict.fromkeys(own, found.count(word)))
-        vector = {term: (1 + log(count)) * self.idf[term] for term, count in sorted(counts.items())}
+        for word, count in Counter(found).items():
+            if word[:STARTS[0]] in self.heads:
+                for term in word_terms(word):
+                    if term in self.number:
+                        counts[term] += count
+        vector = {number: (1 if share else 1 + log(count)) * self.idf[number] for term, count in counts.items()
+                  for number, share in self.number[term] if count >= share * len(found)}
         norm = sum(weight * weight for weight in vector.values()) ** 0.5
-        return {term: round(weight / norm, 6) for term, weight in vector.items()}
+        return {term: round(weight / norm, 6) for term, weight in sorted(vector.items())}
 
 
 class Neighbours:
@@ -101,7 +117,7 @@ class Neighbours:
         examples = [x for x in examples if x[1]]
         self.ids = [x[0] for x in examples]
         self.docs, self.toxic = (np.array([x[i] for x in examples], dtype=np.float64) for i in (3, 4))
-        self.index = BlockMaxIndex([dict(zip(x[1], x[2])) for x in examples], len(vectors.number)) if examples else None
+        self.index = BlockMaxIndex([dict(zip(x[1], x[2])) for x in examples], len(vectors.idf)) if examples else None
         # Texts without any telling term have each other as neighbours.
         self.blank = self._vote(sum(x[4] for x in blank), sum(x[3] for x in blank))
 
