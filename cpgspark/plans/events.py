@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cpgspark.operators import events as EV
+from cpgspark.operators import replays
 from cpgspark.operators import state as ST
 from cpgspark.operators.graph_queries import tagged_counts
 from cpgspark.operators.incremental import apply_reparse, changed_files, tombstones
@@ -78,6 +79,14 @@ def hot_file_keys(spark, d, min_share: float = 0.01):
     return EV.hot_file_keys(_topic(spark, d, "edge_topic"), min_share)
 
 
+def topic_lag_by_file(spark, d, gap_seconds: int = 60):
+    return replays.topic_lag_by_file(_topic(spark, d, "replay_topic"), gap_seconds)
+
+
+def ingest_node_labels_history(spark, d):
+    return replays.node_label_history(_topic(spark, d, "replay_topic"))
+
+
 # ------------------------------------------------------- applying the topics
 def merge_nodes(spark, d):
     return ST.merge_nodes(_topic(spark, d, "node_topic"), read_table(spark, d, "graph_nodes"))

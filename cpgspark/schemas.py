@@ -78,6 +78,7 @@ TABLE_SCHEMAS = {
     "edge_topic": TOPIC_RECORD,
     "metadata_topic": TOPIC_RECORD,
     "error_topic": TOPIC_RECORD,
+    "replay_topic": TOPIC_RECORD,
     "graph_nodes": GRAPH_NODES,
     "graph_edges": GRAPH_EDGES,
     "file_state": FILE_STATE,
