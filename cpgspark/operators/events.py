@@ -260,11 +260,11 @@ def topic_partition_stats(records: DataFrame) -> DataFrame:
 def duplicate_events(records: DataFrame) -> DataFrame:
     """Byte-identical (topic, key, value) groups: producer retries.
 
-    Grouping on the raw bytes is exact; copies collapse in the map-side
-    partial aggregate, so a record retried many times costs one row per task.
+    Values are told apart by their SHA-256, so whole messages are never shuffled,
+    and copies collapse in the map-side partial aggregate.
     """
     first = F.min(F.struct("partition", "offset"))
-    return (records.groupBy("topic", "key", "value")
+    return (records.groupBy("topic", "key", F.sha2("value", 256).alias("value_sha256"))
             .agg(F.count("*").alias("copies"), first.alias("first"))
             .where(F.col("copies") >= 2)
             .select("topic", key_text(F.col("key")).alias("key"), "copies",

@@ -2,7 +2,7 @@
 
 Input is a table of decoded files ``(repo_commit, file_path, text,
 error_type)``.  Decodable files are flattened once into syntax rows, which
-are hash-partitioned by ``file_path``; every window and join below is keyed by
+are hash-partitioned by commit and path; every window and join below is keyed by
 ``(repo_commit, file_path, ...)`` and so runs inside that partitioning with no
 further shuffle (joins may co-partition on a subset of their keys, see
 :mod:`cpgspark.session`).  A file is the unit of work: its rows never need
@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpgspark.functions.ids import edge_id, node_id
-from cpgspark.functions.text import content_hash, line_count
 from cpgspark.operators.syntax import KEPT_KINDS, syntax_rows
-from cpgspark.session import checkpoint_root
+from cpgspark.session import keep_partitioned
 
 FILE_KEY = ["repo_commit", "file_path"]
 EDGE_COLUMNS = ["file_path", "edge_id", "edge_type",
@@ -55,6 +54,13 @@ def _edges(df: DataFrame, edge_type: str, src: str, dst: str, var: str | None =
     )
 
 
+def file_outcomes(metadata: DataFrame, errors: DataFrame) -> DataFrame:
+    """One row per file: every file of a build is in exactly one of the two tables."""
+    parsed = metadata.select(*FILE_KEY, F.lit("parsed").alias("status"), "num_nodes", "num_edges", "loc")
+    return parsed.unionByName(errors.select(*FILE_KEY, F.lit("error").alias("status"), "error_type"),
+                              allowMissingColumns=True)
+
+
 class CpgBuild:
     """All extraction outputs of one set of decoded files, planned lazily.
 
@@ -79,27 +85,12 @@ class CpgBuild:
         and every branch reads them back.  Each file is parsed exactly once.
         """
         parsable = self.decoded.where(F.col("text").isNotNull())
-        spark = parsable.sparkSession
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = syntax_rows(parsable).repartition(parts, "file_path")
-        checkpoint_root(spark)
-        # A checkpoint records its plan's output partitioning only when the
-        # plan is not adaptive; with it, every window and join below reads the
-        # rows as already hash-partitioned by file and adds no shuffle.
-        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        try:
-            return rows.checkpoint(eager=True)
-        finally:
-            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-
-    def persist(self) -> "CpgBuild":
-        """Materialise the syntax rows now (they are written once either way)."""
-        _ = self.syntax
-        return self
+        return keep_partitioned(syntax_rows(parsable).repartition(*FILE_KEY))
 
-    def unpersist(self) -> None:
-        """Nothing to release: the rows live in the checkpoint folder."""
+    def store_edges(self) -> "CpgBuild":
+        """Write the edges once, for jobs in which several outputs read them."""
+        self.edges = keep_partitioned(self.edges)
+        return self
 
     @cached_property
     def _kept(self) -> DataFrame:
@@ -264,24 +255,14 @@ class CpgBuild:
     @cached_property
     def file_metadata(self) -> DataFrame:
         """Hash, line count, node and edge-event counts per parsed file."""
-        parsed = self.decoded.where(F.col("text").isNotNull()).select(
-            *FILE_KEY, content_hash(F.col("text")).alias("file_hash"),
-            F.lit("python").alias("language"), line_count(F.col("text")).alias("loc"))
-        return parsed.join(self._file_counts, FILE_KEY, "inner").select(
-            *FILE_KEY, "file_hash", "language", "loc", "num_nodes", "num_edges")
+        modules = self.syntax.where(F.col("kind") == "Module").select(*FILE_KEY, "file_hash", "loc")
+        return modules.join(self._file_counts, FILE_KEY).select(
+            *FILE_KEY, "file_hash", F.lit("python").alias("language"), "loc", "num_nodes", "num_edges")
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per input file: parsed with its counts, or its error."""
-        errors = self.parse_errors.select(*FILE_KEY, "error_type")
-        meta = self.file_metadata.select(*FILE_KEY, "num_nodes", "num_edges", "loc")
-        return (self.decoded.select(*FILE_KEY)
-                .join(errors, FILE_KEY, "left")
-                .join(meta, FILE_KEY, "left")
-                .select(*FILE_KEY,
-                        F.when(F.col("error_type").isNotNull(), "error").otherwise("parsed")
-                         .alias("status"),
-                        "num_nodes", "num_edges", "loc", "error_type"))
+        return file_outcomes(self.file_metadata, self.parse_errors)
 
     @cached_property
     def run_summary(self) -> DataFrame:

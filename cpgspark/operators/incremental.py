@@ -16,6 +16,8 @@ from cpgspark.functions.text import content_hash
 from cpgspark.operators.extract import CpgBuild
 from cpgspark.operators.state import EDGE_COLUMNS, NODE_COLUMNS, NODE_LABEL
 
+EDGE_IDENTITY = ["source_node_id", "edge_type", "edge_id", "target_node_id"]
+
 
 def changed_files(decoded: DataFrame, file_state: DataFrame) -> DataFrame:
     """Status of each selected file against the stored hash."""
@@ -50,42 +52,36 @@ def tombstones(build: CpgBuild, nodes: DataFrame, edges: DataFrame) -> DataFrame
                                            "file_path")))
 
 
-def apply_reparse(build: CpgBuild, nodes: DataFrame, edges: DataFrame, file_state: DataFrame,
-                  dead: DataFrame, run_time: str, repo: str | None = None
-                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New graph and metadata stores after re-parsing the changed files.
+def reparse_patch(build: CpgBuild, run_time: str, repo: str | None = None) -> dict[str, DataFrame]:
+    """The store rows of the re-parsed files, by store: graph_nodes, graph_edges, file_state."""
+    envelope = [F.lit("v1").alias("schema_version"), F.lit(run_time).alias("event_timestamp")]
+    of_repo = F.lit(repo).cast("string").alias("repo")
+    labels = F.array_sort(F.array(F.lit(NODE_LABEL), F.col("node_type"))).alias("labels")
+    return {
+        "graph_nodes": build.nodes.select("*", labels, of_repo, *envelope).select(*NODE_COLUMNS),
+        "graph_edges": build.edges.dropDuplicates(EDGE_IDENTITY).select("*", *envelope).select(*EDGE_COLUMNS),
+        "file_state": build.file_metadata.select(
+            "file_path", "file_hash", "language", "loc", "num_nodes", "num_edges", of_repo, "repo_commit", *envelope),
+    }
+
+
+def patched_stores(nodes: DataFrame, edges: DataFrame, file_state: DataFrame, patch: dict[str, DataFrame],
+                   dead: DataFrame) -> dict[str, DataFrame]:
+    """The stores as they read with a patch applied.
 
-    Tombstoned rows are removed; the re-parsed files' nodes replace stored
-    nodes of the same ID (labels ``CPGNode`` plus the type); their edges are
-    inserted once per identity; their metadata rows replace the stored ones.
+    Tombstoned rows are gone; nodes and metadata of the patch replace stored rows
+    of the same ID or path; its edges count where no stored edge has their identity.
     """
-    gone_nodes = dead.where(F.col("kind") == "node").select(F.col("id").alias("node_id"))
-    gone_edges = dead.where(F.col("kind") == "edge").select(F.col("id").alias("edge_id"))
-    fresh_nodes = build.nodes.select(
-        "node_id", F.array_sort(F.array(F.lit(NODE_LABEL), F.col("node_type"))).alias("labels"),
-        "node_type", "name", "file_path", "line_start", "line_end", "col_start", "col_end",
-        F.lit(repo).cast("string").alias("repo"), "repo_commit",
-        F.lit("v1").alias("schema_version"), F.lit(run_time).alias("event_timestamp"))
-    kept_nodes = (nodes.join(gone_nodes, "node_id", "left_anti")
-                  .join(fresh_nodes.select("node_id"), "node_id", "left_anti"))
-    new_nodes = kept_nodes.select(*NODE_COLUMNS).unionByName(fresh_nodes.select(*NODE_COLUMNS))
-
-    identity = ["source_node_id", "edge_type", "edge_id", "target_node_id"]
-    kept_edges = edges.join(gone_edges, "edge_id", "left_anti")
-    fresh_edges = (build.edges.dropDuplicates(identity)
-                   .select("edge_id", "edge_type", "source_node_id", "target_node_id", "dfg_variable",
-                           "file_path", "repo_commit", F.lit("v1").alias("schema_version"),
-                           F.lit(run_time).alias("event_timestamp"))
-                   .join(kept_edges.select(*identity), identity, "left_anti"))
-    new_edges = kept_edges.select(*EDGE_COLUMNS).unionByName(fresh_edges.select(*EDGE_COLUMNS))
-
-    meta = build.file_metadata.select(
-        "file_path", "file_hash", "language", "loc", "num_nodes", "num_edges",
-        F.lit(repo).cast("string").alias("repo"), "repo_commit",
-        F.lit("v1").alias("schema_version"), F.lit(run_time).alias("event_timestamp"))
-    new_state = (file_state.join(meta.select("file_path"), "file_path", "left_anti")
-                 .unionByName(meta))
-    return new_nodes, new_edges, new_state
+    new_nodes, new_edges, new_state = (patch[name] for name in ("graph_nodes", "graph_edges", "file_state"))
+    gone = {kind: dead.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id")) for kind in ("node", "edge")}
+    kept_nodes = nodes.join(gone["node"].unionByName(new_nodes.select("node_id")), "node_id", "left_anti")
+    kept_edges = edges.join(gone["edge"], "edge_id", "left_anti")
+    fresh_edges = new_edges.join(kept_edges.select(*EDGE_IDENTITY), EDGE_IDENTITY, "left_anti")
+    return {
+        "graph_nodes": kept_nodes.select(*NODE_COLUMNS).unionByName(new_nodes),
+        "graph_edges": kept_edges.select(*EDGE_COLUMNS).unionByName(fresh_edges.select(*EDGE_COLUMNS)),
+        "file_state": file_state.join(new_state, "file_path", "left_anti").unionByName(new_state),
+    }
 
 
 # Expected-result SQL (DuckDB, tables as views under their own names) for

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cpgspark.operators.extract import CpgBuild
 from cpgspark.schemas import (EDGES_TOPIC, ERRORS_TOPIC, METADATA_TOPIC, NODES_TOPIC,
                               TOPIC_PARTITIONS)
+from cpgspark.session import checkpoint_root
 
 SCHEMA_VERSION = "v1"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -70,8 +71,10 @@ def next_offset(records: DataFrame) -> int:
 def to_topic_records(events: DataFrame, first_offset: int = 0,
                      order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Events in topic-record layout with partitions and offsets that increase
-    along ``order`` within a key, from ``first_offset`` on."""
-    keyed = events.withColumn("partition", topic_partition(F.col("topic"), F.col("key")))
+    along ``order`` within a key, from ``first_offset`` on.  The events are written
+    first: a range partitioning reads its input twice."""
+    checkpoint_root(events.sparkSession)
+    keyed = events.withColumn("partition", topic_partition(F.col("topic"), F.col("key"))).checkpoint()
     by = ("topic", "partition", "key", *order)
     ordered = keyed.repartitionByRange(*by).sortWithinPartitions(*by)
     return ordered.select(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cpgspark.functions.text import LINE_BREAK_CLASS, content_hash
+from cpgspark.session import checkpoint_root
 
 # Characters Python's str.strip() removes that Java's \s (Unicode mode) keeps.
 _STRIP = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -32,6 +33,18 @@ def identical_files(decoded: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def file_copy_groups(decoded: DataFrame) -> DataFrame:
+    """Every decodable file with its content's hash, smallest path and number of paths.
+
+    One row per file, so a text that is copied everywhere, such as the empty file,
+    never gathers in one row.
+    """
+    files = (decoded.where(F.col("text").isNotNull())
+             .select("file_path", content_hash(F.col("text")).alias("file_hash")).distinct())
+    groups = files.groupBy("file_hash").agg(F.min("file_path").alias("first_path"), F.count("*").alias("copies"))
+    return files.join(groups, "file_hash").select("file_path", "file_hash", "first_path", "copies")
+
+
 def line_sets(decoded: DataFrame) -> DataFrame:
     """Per file: sorted distinct 64-bit hashes of its trimmed, non-blank lines."""
     lines = (decoded.where(F.col("text").isNotNull())
@@ -50,19 +63,19 @@ def near_duplicate_files(decoded: DataFrame, threshold: float = 0.8, bands: int
     With 20 bands of 5 rows a pair at similarity 0.9 is a candidate with
     probability above 0.9999, and one at 0.8 above 0.999.
     """
-    sets = line_sets(decoded).withColumn("set_id", F.xxhash64("hashes"))
+    checkpoint_root(decoded.sparkSession)
+    sets = line_sets(decoded).withColumn("set_id", F.xxhash64("hashes")).checkpoint()
     groups = (sets.groupBy("set_id")
               .agg(F.min("file_path").alias("rep"), F.first("hashes").alias("hashes")))
     members = sets.select("set_id", "file_path")
 
-    # MinHash signature of each distinct line set: one minimum per hash seed.
-    signature = (groups.select("rep", F.explode("hashes").alias("h"))
-                 .select("rep", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                                                         lambda i: F.xxhash64(i, F.col("h"))))
-                         .alias("i", "mh"))
-                 .groupBy("rep", "i").agg(F.min("mh").alias("mh")))
-    band_keys = (signature.groupBy("rep", (F.col("i") / rows).cast("int").alias("band"))
-                 .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "mh")))).alias("bucket")))
+    # One minimum per hash seed, taken inside each file's own hashes; a band is a run of them.
+    minima = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+                         lambda i: F.array_min(F.transform("hashes", lambda h: F.xxhash64(i, h))))
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                          lambda band: F.xxhash64(F.slice("minima", band * rows + 1, rows)))
+    band_keys = (groups.select("rep", minima.alias("minima"))
+                 .select("rep", F.posexplode(buckets).alias("band", "bucket")))
     a, b = band_keys.alias("a"), band_keys.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                          & (F.col("a.rep") < F.col("b.rep")))
@@ -91,8 +104,8 @@ def approx_name_cardinality(nodes: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB, tables as views under their own names) for
-# identical_files at the base commit; tests compare the job with it.
-IDENTICAL_FILES_SQL = """
+# identical_files and file_copy_groups at the base commit; tests compare the jobs with it.
+_FILE_HASHES_SQL = """
 WITH sel AS (
   SELECT DISTINCT file_path, content, string_split(file_path, '/') AS seg FROM source_files
   WHERE repo_commit = 'a41c9e2' AND suffix(file_path, '.py') AND NOT list_contains(seg, '.git')
@@ -101,6 +114,12 @@ WITH sel AS (
              OR list_has_any(seg[1:len(seg) - 1], ['test', 'tests']))),
 h AS (SELECT file_path, sha256(regexp_replace(TRY(decode(content)), '\\r\\n?', chr(10), 'g')) AS file_hash
       FROM sel WHERE TRY(decode(content)) IS NOT NULL)
+"""
+IDENTICAL_FILES_SQL = _FILE_HASHES_SQL + """
 SELECT file_hash, list_sort(list(DISTINCT file_path)) AS paths, count(DISTINCT file_path) AS copies
 FROM h GROUP BY file_hash HAVING count(DISTINCT file_path) >= 2
 """
+FILE_COPY_GROUPS_SQL = _FILE_HASHES_SQL + """
+SELECT file_path, file_hash, min(file_path) OVER same AS first_path, count(*) OVER same AS copies
+FROM h WINDOW same AS (PARTITION BY file_hash)
+"""

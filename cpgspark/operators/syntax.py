@@ -21,8 +21,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cpgspark.functions.text import content_hash, line_count
+
 # Executors get this module's code inside the task closure, so they need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,6 +71,9 @@ SYNTAX_SCHEMA = T.StructType([
     T.StructField("error_type", T.StringType()),
     T.StructField("error_message", T.StringType()),
     T.StructField("stack_trace", T.StringType()),
+    # Of the whole file, on its Module row only.
+    T.StructField("file_hash", T.StringType()),
+    T.StructField("loc", T.IntegerType()),
 ])
 _COLUMNS = [f.name for f in SYNTAX_SCHEMA.fields]
 _ARROW_SCHEMA = pa.schema([
@@ -105,8 +111,9 @@ def _callee(call: ast.Call) -> str | None:
     return None
 
 
-def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str) -> None:
-    """Append the syntax rows of one file (or its single error row) to ``rows``."""
+def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **of_file) -> None:
+    """Append the syntax rows of one file (or its single error row) to ``rows``.
+    ``of_file``: columns for its Module row."""
     try:
         tree = ast.parse(text, filename=file_path)
     except Exception as exc:  # any parse failure becomes one error row
@@ -140,6 +147,7 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str) ->
                 line_end=0 if is_module else (node.end_lineno if node.end_lineno is not None else node.lineno),
                 col_start=None if is_module else node.col_offset,
                 col_end=None if is_module else node.end_col_offset,
+                **(of_file if is_module else {}),
             )
         elif kind == "Name":
             stmt_pre, stmt_kind, stmt_field, stmt_flow = stmt_ctx or (None, None, None, None)
@@ -200,8 +208,8 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     rows = _Rows()
     for batch in batches:
         data = batch.to_pydict()
-        for commit, path, text in zip(data["repo_commit"], data["file_path"], data["text"]):
-            flatten_source(rows, commit, path, text)
+        for commit, path, text, file_hash, loc in zip(*data.values()):
+            flatten_source(rows, commit, path, text, file_hash=file_hash, loc=loc)
             if rows.size >= _BATCH_ROWS:
                 yield rows.flush()
     if rows.size:
@@ -215,5 +223,6 @@ def syntax_rows(decoded: DataFrame) -> DataFrame:
     result follows :data:`SYNTAX_SCHEMA`; a file that does not parse gives one
     row whose ``error_type`` is set and whose ``kind`` is null.
     """
-    return decoded.select("repo_commit", "file_path", "text").mapInArrow(
-        _flatten_batches, SYNTAX_SCHEMA)
+    text = F.col("text")
+    return decoded.select("repo_commit", "file_path", "text", content_hash(text).alias("file_hash"),
+                          line_count(text).cast("int").alias("loc")).mapInArrow(_flatten_batches, SYNTAX_SCHEMA)

@@ -11,7 +11,7 @@ from cpgspark.operators import events as EV
 from cpgspark.operators import replays
 from cpgspark.operators import state as ST
 from cpgspark.operators.graph_queries import tagged_counts
-from cpgspark.operators.incremental import apply_reparse, changed_files, tombstones
+from cpgspark.operators.incremental import changed_files, patched_stores, reparse_patch, tombstones
 from cpgspark.operators.extract import CpgBuild
 from cpgspark.operators.publish import append_topics, encode_events, next_offset
 from cpgspark.plans.extraction import BASE_COMMIT, LATER_COMMIT, decoded_sources
@@ -148,12 +148,9 @@ def publish_cpg_events(spark: SparkSession, d: str, commit: str = BASE_COMMIT,
     what was appended as (topic, key, value) text."""
     run_time = run_time or now_iso()
     out_dir = out_dir or new_work_dir(spark, "topics")
-    build = CpgBuild(decoded_sources(spark, d, commit)).persist()
-    try:
-        first = next_offset(spark.read.parquet(out_dir)) if has_files(spark, out_dir) else 0
-        append_topics(encode_events(build, run_time, repo), out_dir, first)
-    finally:
-        build.unpersist()
+    build = CpgBuild(decoded_sources(spark, d, commit)).store_edges()
+    first = next_offset(spark.read.parquet(out_dir)) if has_files(spark, out_dir) else 0
+    append_topics(encode_events(build, run_time, repo), out_dir, first)
     return spark.read.parquet(out_dir).where(F.col("offset") >= first).select(
         "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
@@ -161,33 +158,24 @@ def publish_cpg_events(spark: SparkSession, d: str, commit: str = BASE_COMMIT,
 def incremental_reparse(spark: SparkSession, d: str, commit: str = LATER_COMMIT,
                         run_time: str | None = None, repo: str | None = None,
                         out_dir: str | None = None) -> DataFrame:
-    """Re-parse only added or modified files of ``commit``, write the updated
-    graph and metadata stores under ``out_dir``, and report per file: its
-    status, the nodes and edge events of its new graph, and the stored nodes
-    and edges deleted because they vanished."""
+    """Re-parse only added or modified files of ``commit`` and report per file:
+    its status, the nodes and edge events of its new graph, and the stored nodes
+    and edges deleted because they vanished.
+
+    Only the re-parsed files' rows and the tombstones are written, as tables under
+    ``out_dir``; ``stores_after`` reads the stores with them applied.
+    """
     run_time = run_time or now_iso()
     out_dir = out_dir or new_work_dir(spark, "reparse")
-    nodes, edges = read_table(spark, d, "graph_nodes"), read_table(spark, d, "graph_edges")
-    state = read_table(spark, d, "file_state")
     decoded = decoded_sources(spark, d, commit)
-    status = changed_files(decoded, state).select("file_path", "status")
+    status = changed_files(decoded, read_table(spark, d, "file_state")).select("file_path", "status")
     todo = decoded.join(status.where(F.col("status").isin("added", "modified")), "file_path", "left_semi")
-    build = CpgBuild(todo).persist()
-    try:
-        dead = tombstones(build, nodes, edges)
-        dead_path = f"{out_dir}/tombstones"
-        dead.write.mode("overwrite").parquet(dead_path)
-        dead = spark.read.parquet(dead_path)
-        new_nodes, new_edges, new_state = apply_reparse(build, nodes, edges, state, dead, run_time, repo)
-        new_nodes.write.mode("overwrite").parquet(f"{out_dir}/graph_nodes")
-        new_edges.write.mode("overwrite").parquet(f"{out_dir}/graph_edges")
-        new_state.write.mode("overwrite").parquet(f"{out_dir}/file_state")
-        counts = build.file_metadata.select("file_path", "num_nodes", "num_edges")
-        counts.write.mode("overwrite").parquet(f"{out_dir}/reparsed")
-    finally:
-        build.unpersist()
-    counts = spark.read.parquet(f"{out_dir}/reparsed")
-    gone = (dead.groupBy("file_path").agg(
+    build = CpgBuild(todo).store_edges()
+    dead = tombstones(build, read_table(spark, d, "graph_nodes"), read_table(spark, d, "graph_edges"))
+    for name, rows in (reparse_patch(build, run_time, repo) | {"tombstones": dead}).items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    counts = spark.read.parquet(f"{out_dir}/file_state").select("file_path", "num_nodes", "num_edges")
+    gone = (spark.read.parquet(f"{out_dir}/tombstones").groupBy("file_path").agg(
         F.count_if(F.col("kind") == "node").alias("deleted_nodes"),
         F.count_if(F.col("kind") == "edge").alias("deleted_edges")))
     return (status.join(counts, "file_path", "left").join(gone, "file_path", "left")
@@ -196,6 +184,15 @@ def incremental_reparse(spark: SparkSession, d: str, commit: str = LATER_COMMIT,
                     F.coalesce("deleted_edges", F.lit(0)).alias("deleted_edges")))
 
 
+def stores_after(spark: SparkSession, d: str, patch_dir: str) -> dict[str, DataFrame]:
+    """The graph and metadata stores with what ``incremental_reparse`` wrote to
+    ``patch_dir`` applied, by table name."""
+    names = ("graph_nodes", "graph_edges", "file_state")
+    patch = {name: spark.read.parquet(f"{patch_dir}/{name}") for name in names}
+    return patched_stores(*(read_table(spark, d, name) for name in names), patch,
+                          spark.read.parquet(f"{patch_dir}/tombstones"))
+
+
 # Expected-result SQL (DuckDB) for metadata_drift; tests compare the job with it.
 METADATA_DRIFT_SQL = ST.NEWEST_METADATA_SQL + """
 SELECT n.file_path, s.file_path IS NOT NULL AS stored,

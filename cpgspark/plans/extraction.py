@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgspark.operators.extract import EDGE_COLUMNS, NODE_COLUMNS, CpgBuild
+from cpgspark.operators.extract import EDGE_COLUMNS, NODE_COLUMNS, CpgBuild, file_outcomes
 from cpgspark.session import new_work_dir
 from cpgspark.sources import discovery
 from cpgspark.sources.tables import read_table
@@ -49,7 +49,7 @@ def filter_sources(spark: SparkSession, tables_dir: str, commit: str = BASE_COMM
 
 def limit_sources(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
                   n: int = 30) -> DataFrame:
-    return discovery.limit_sources(selected_sources(spark, tables_dir, commit), n)
+    return discovery.limit_sources(_sources(spark, tables_dir), commit, n)
 
 
 def decode_sources(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT) -> DataFrame:
@@ -107,18 +107,16 @@ def write_build(build: CpgBuild, out_dir: str) -> dict[str, str]:
     """Write nodes, edges, metadata and errors of a build under ``out_dir``.
 
     All four read the build's checkpointed syntax rows, so each file is parsed
-    once.  Edges are partitioned on disk by type, so readers of one kind
-    prune the others.  Returns the folder of each table.
+    once, and edges are counted from their written table.  Edges are partitioned
+    on disk by type, so readers of one kind prune the others.  Returns the folder
+    of each table.
     """
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("nodes", "edges", "metadata", "errors")}
-    build.persist()
-    try:
-        build.nodes.write.mode("overwrite").parquet(paths["nodes"])
-        build.edges.write.mode("overwrite").partitionBy("edge_type").parquet(paths["edges"])
-        build.file_metadata.write.mode("overwrite").parquet(paths["metadata"])
-        build.parse_errors.write.mode("overwrite").parquet(paths["errors"])
-    finally:
-        build.unpersist()
+    build.nodes.write.mode("overwrite").parquet(paths["nodes"])
+    build.edges.write.mode("overwrite").partitionBy("edge_type").parquet(paths["edges"])
+    build.edges = build.edges.sparkSession.read.schema(build.edges.schema).parquet(paths["edges"])
+    build.file_metadata.write.mode("overwrite").parquet(paths["metadata"])
+    build.parse_errors.write.mode("overwrite").parquet(paths["errors"])
     return paths
 
 
@@ -132,13 +130,7 @@ def build_cpg(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
     build = build_for_commit(spark, tables_dir, commit)
     out_dir = out_dir or new_work_dir(spark, "build_cpg")
     paths = write_build(build, out_dir)
-    meta = spark.read.parquet(paths["metadata"]).select("file_path", "num_nodes", "num_edges", "loc")
-    errors = spark.read.parquet(paths["errors"]).select("file_path", "error_type")
-    files = selected_sources(spark, tables_dir, commit).select("file_path")
-    return (files.join(errors, "file_path", "left").join(meta, "file_path", "left")
-            .select("file_path",
-                    F.when(F.col("error_type").isNotNull(), "error").otherwise("parsed").alias("status"),
-                    "num_nodes", "num_edges", "loc", "error_type"))
+    return file_outcomes(spark.read.parquet(paths["metadata"]), spark.read.parquet(paths["errors"])).drop("repo_commit")
 
 
 def file_graph_delta(spark: SparkSession, tables_dir: str, old: str = BASE_COMMIT,

@@ -200,6 +200,10 @@ def identical_files(spark, d, commit: str = BASE_COMMIT):
     return similarity.identical_files(decoded_sources(spark, d, commit))
 
 
+def file_copy_groups(spark, d, commit: str = BASE_COMMIT):
+    return similarity.file_copy_groups(decoded_sources(spark, d, commit))
+
+
 def near_duplicate_files(spark, d, commit: str = BASE_COMMIT):
     return similarity.near_duplicate_files(decoded_sources(spark, d, commit))
 

@@ -13,7 +13,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, AQE, and co-partitioned
 # joins that may reuse a hash partitioning on a subset of the join keys
@@ -38,7 +38,8 @@ def build_local_session(cores: int = 8, shuffle_partitions: int = 8,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -76,6 +77,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def keep_partitioned(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder together with its partitioning.
+
+    Later joins and windows on the same keys read it without another shuffle.
+    A checkpoint records the partitioning only when its plan is not adaptive,
+    so adaptive execution is off in this session while the rows are written.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
     root = checkpoint_root(spark)

@@ -60,10 +60,13 @@ def filter_sources(sources: DataFrame, commit: str) -> DataFrame:
     return _one_row_per_path(rows.select("file_path", "content"))
 
 
-def limit_sources(selected: DataFrame, n: int) -> DataFrame:
-    """The ``n`` smallest paths in binary order; 0 means all."""
-    ordered = selected.orderBy("file_path")
-    return ordered.limit(n) if n > 0 else ordered
+def limit_sources(sources: DataFrame, commit: str, n: int) -> DataFrame:
+    """Kept files at ``commit`` with the ``n`` smallest paths in binary order; 0 means all.
+    Paths are chosen first, so only the chosen files' bytes are shuffled."""
+    if n > 0:
+        chosen = scan_sources(sources, commit).where(~is_excluded(F.col("file_path"))).orderBy("file_path").limit(n)
+        sources = sources.join(chosen, "file_path", "left_semi")
+    return filter_sources(sources, commit).orderBy("file_path")
 
 
 def decode_sources(selected: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import deque
 from cpgspark.operators import graph_algos as G
 from cpgspark.operators import similarity as S
 from cpgspark.schemas import GRAPH_EDGES, GRAPH_NODES
+from cpgspark.session import keep_partitioned
 from tests.helpers import rows_of
 
 # A made-up store: two files, nested functions, branches, a call cycle, a
@@ -152,3 +153,18 @@ def test_near_duplicates_against_exact_jaccard(spark):
     identical = rows_of(S.identical_files(spark.createDataFrame(
         [("x.py", "a = 1\n"), ("y.py", "a = 1\n"), ("z.py", "b = 2\n")], "file_path string, text string")))
     assert [(r["paths"], r["copies"]) for r in identical] == [(["x.py", "y.py"], 2)]
+
+
+def test_levels_do_not_shuffle_the_edge_list(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(50)], "node int, dst int")
+    links = keep_partitioned(edges.repartition("node").distinct())
+    frontier = spark.createDataFrame([(1, 2)], "start int, node int")
+    plan = frontier.hint("merge").join(links, "node")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_links_between_cycles_are_searched(spark):
+    # 1 -> 2 -> 3 -> 1 is a cycle, 5 calls itself; 3 -> 4 -> 5 joins them; the others lead in or out.
+    links = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 5), (0, 1), (9, 0), (5, 6), (6, 7)]
+    left = G.links_between_cycles(spark.createDataFrame(links, "src int, dst int"))
+    assert sorted(map(tuple, left.collect())) == [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 5)]

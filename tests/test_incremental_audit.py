@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cpgspark.plans import extraction, stores
+from cpgspark.plans import events, extraction, stores
 from cpgspark.schemas import FILE_STATE, GRAPH_EDGES, GRAPH_NODES, SOURCE_FILES
 from tests.helpers import build_from_texts, rows_of
 
@@ -65,6 +65,47 @@ def test_tombstones_and_graph_delta(spark, corpus):
     assert delta["fresh.py"]["status"] == "added" and delta["fresh.py"]["num_nodes_old"] is None
 
 
+def test_reparse_writes_only_what_changed(spark, corpus, work_dir):
+    out = os.path.join(work_dir, "patch")
+    report = {r["file_path"]: r for r in rows_of(events.incremental_reparse(spark, corpus, "c1", "t2", out_dir=out))}
+    assert report["same.py"]["status"] == "unchanged" and report["same.py"]["num_nodes"] is None
+    assert report["b.py"]["deleted_nodes"] == 4 and report["a.py"]["deleted_nodes"] == 0
+    for table in ("graph_nodes", "graph_edges", "file_state"):
+        written = {r["file_path"] for r in rows_of(spark.read.parquet(f"{out}/{table}").select("file_path").distinct())}
+        assert written <= {"a.py", "b.py", "fresh.py"}
+    # With the patch applied, the stores hold the graph of the new commit.
+    after = events.stores_after(spark, corpus, out)
+    build = extraction.build_for_commit(spark, corpus, "c1")
+    ids = lambda df, col: sorted(r[col] for r in rows_of(df.select(col)))
+    assert ids(after["graph_nodes"], "node_id") == ids(build.nodes, "node_id")
+    assert ids(after["graph_edges"], "edge_id") == ids(build.edges.dropDuplicates(["edge_id"]), "edge_id")
+    assert {r["file_path"]: r["num_edges"] for r in rows_of(after["file_state"])} == \
+        {r["file_path"]: r["num_edges"] for r in rows_of(build.file_metadata)}
+
+
+def test_build_writes_tables_that_agree_with_its_report(spark, corpus, work_dir):
+    out = os.path.join(work_dir, "build")
+    # Deliberately broken source, made up for the test.
+    broken = spark.createDataFrame([("c1", "bad.py", bytearray(b"def ("), None), ("c1", "raw.py", bytearray(b"\xff"), None)], SOURCE_FILES)
+    broken.write.mode("append").parquet(os.path.join(corpus, "source_files.parquet"))
+    report = {r["file_path"]: r for r in rows_of(extraction.build_cpg(spark, corpus, "c1", out))}
+    assert {p: r["status"] for p, r in report.items()} == {
+        "a.py": "parsed", "b.py": "parsed", "same.py": "parsed", "fresh.py": "parsed", "bad.py": "error", "raw.py": "error"}
+    assert report["a.py"]["loc"] == ADDED.count("\n")
+    for table in ("nodes", "edges"):
+        counts = {r["file_path"]: r["count"] for r in rows_of(spark.read.parquet(f"{out}/{table}").groupBy("file_path").count())}
+        assert {p: n for p, n in ((p, r[f"num_{table}"]) for p, r in report.items()) if n} == counts
+
+
+def test_publishing_twice_returns_each_run_and_never_reuses_offsets(spark, corpus, work_dir):
+    out = os.path.join(work_dir, "topics")
+    first = events.publish_cpg_events(spark, corpus, "c0", "t1", out_dir=out).count()
+    second = events.publish_cpg_events(spark, corpus, "c0", "t2", out_dir=out)
+    assert first > 0 and second.count() == first
+    assert second.where("value NOT LIKE '%\"event_timestamp\":\"t2\"%'").count() == 0
+    assert spark.read.parquet(out).select("topic", "partition", "offset").distinct().count() == 2 * first
+
+
 def test_audit_matches_a_faithful_store(spark, corpus):
     summary = rows_of(stores.audit_accuracy(spark, corpus, commit="c0"))[0]
     assert summary["files_checked"] == 3 and summary["files_matched"] == 3

@@ -36,7 +36,7 @@ def test_discovery_rules(spark):
     counts = rows_of(discovery.discovery_counts(src, "c1"))[0]
     assert counts == {"total_files": len(scanned), "kept_files": len(KEPT),
                       "excluded_files": len(scanned) - len(KEPT)}
-    limited = [r["file_path"] for r in rows_of(discovery.limit_sources(discovery.filter_sources(src, "c1"), 3))]
+    limited = [r["file_path"] for r in rows_of(discovery.limit_sources(src, "c1", 3))]
     assert limited == sorted(KEPT, key=lambda p: p.encode())[:3]
 
 

@@ -72,8 +72,8 @@ def test_commits_of_a_file_are_published_in_order(spark, work_dir):
 
 
 def test_zero_means_all_sources_in_order(spark):
-    df = spark.createDataFrame([("b",), ("a",), ("c",)], "file_path string")
-    assert [r.file_path for r in limit_sources(df, 0).collect()] == ["a", "b", "c"]
+    df = spark.createDataFrame([("c1", f"{name}.py", None) for name in "bac"], "repo_commit string, file_path string, content binary")
+    assert [r.file_path for r in limit_sources(df, "c1", 0).collect()] == ["a.py", "b.py", "c.py"]
 
 
 def test_quality_issues_quote_text_in_one_way(spark, small_dir):
