@@ -80,10 +80,12 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each text, with all its columns.  Of rows with one id and one
     text any may stay."""
-    kept = mark_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_kept"))
-    rows = docs.withColumn("_sha256", F.sha2(without_white_space(F.col(text_col)), 256))
-    return (rows.join(kept, (F.col("_sha256") == F.col("_kept")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates([id_col, "_sha256"]).drop("_sha256"))
+    # Plain equality on the same three columns lets both steps share one shuffle of the texts.
+    row = ["_sha256", "_none", "_id"]
+    of_id = {"_none": F.col(id_col).isNull(), "_id": F.coalesce(F.col(id_col).cast("string"), F.lit(""))}
+    kept = mark_copies(docs, id_col, text_col).where("kept").withColumns({"_sha256": F.col("text_sha256"), **of_id}).select(row)
+    rows = docs.withColumns({"_sha256": F.sha2(without_white_space(F.col(text_col)), 256), **of_id})
+    return rows.join(kept, row, "left_semi").dropDuplicates(row).select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
