@@ -53,11 +53,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     is_hot = F.xxhash64("_norm").isin(hot) if hot else F.lit(False)
     # Smallest first: long originals, then small ids, nulls last.
     rank = F.struct((-F.col("_chars")).alias("c"), F.col("_id").isNull().alias("n"), F.col("_id").alias("i"))
+    # A constant key would hide from the window that its rows are together already.
+    keys = ["_start", "_hash", "_part"] if hot else ["_start", "_hash"]
     dealt = (texts.withColumn("_part", F.when(is_hot, F.pmod(F.xxhash64("_id"), F.lit(spread)))
                               .otherwise(F.lit(-1)))
              .withColumns({"_start": F.substring("_norm", 1, 32), "_hash": F.xxhash64("_norm")})
-             .repartitionByRange("_start", "_hash", "_part"))
-    same = Window.partitionBy("_start", "_hash", "_part", "_norm")
+             .repartitionByRange(*keys))
+    same = Window.partitionBy(*keys, "_norm")
     order = same.orderBy(F.desc("_chars"), F.asc_nulls_last("_id"))
     compared = dealt.select(
         "_id", "_part", F.sha2("_norm", 256).alias("text_sha256"),
