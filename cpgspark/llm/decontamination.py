@@ -88,7 +88,7 @@ class ItemIndex:
     def _search(self, found: list[bytes], hits: dict[int, tuple[float, float, float, float]]) -> None:
         terms = np.fromiter(map(self.terms.get, found, repeat(0)), dtype=np.int32, count=len(found))
         places = np.flatnonzero(self.is_rare[terms])
-        if not len(places):
+        if not len(places) and (self.others < 1 - 1e-2).all():  # else an item of frequent words may be here
             return
         sums = np.concatenate([np.zeros((1, self.most.shape[1]), np.float32), np.cumsum(self.most[terms[places]], axis=0, dtype=np.float32)])
         starts = np.arange(0, max(1, len(found) - self.longest), self.longest)
