@@ -11,8 +11,10 @@ text gives repeated phrases wherever it stands.
 1. Of equal phrases, the first in corpus order stays and all others are repeated
    as a whole.  Copies inside one task are settled there and never shuffled.
 2. Different phrases with one trigger may still share strings: where copies
-   begin, end or differ.  Only those phrases are sorted by trigger and compared
-   string by string, in corpus order.
+   begin, end or differ.  Only those phrases are parsed again in the same way,
+   first by longer triggers into phrases of a few strings and then into single
+   strings.  A string goes to a task by its own hash, so a passage with many
+   surroundings is spread over all tasks.
 3. Each document drops the union of its repeated places.
 
 The result is exact but for texts that collide in two 64-bit hashes at once.
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from cpgspark.llm.storage import read, saved
 
 NO_ID = -(1 << 62)
-GRAM = 28  # bytes under the rolling hash; strings must be longer
+GRAM = 28  # bytes under the rolling hash that picks triggers; strings must be longer
 STRETCH = 1 << 20  # bytes that are parsed together
 PLACE_BITS = 40  # of a place; a tie-break for documents with one id stands above
 BYTE = np.array([xxhash.xxh64_intdigest(bytes([i])) for i in range(256)], dtype=np.uint64)
@@ -39,16 +41,16 @@ FACTOR = 0x9E3779B97F4A7C15
 PHRASE = pa.schema([("trigger", pa.int64()), ("phrase", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("width", pa.int64())])
 
 
-def _rolling(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the GRAM bytes from each place on."""
+def _rolling(data: np.ndarray, gram: int) -> np.ndarray:
+    """A 64-bit hash of the ``gram`` bytes from each place on."""
     def joined(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
         # left covers what stands before right, which covers n bytes.
         size = min(len(left), len(right))
         return left[:size] * np.uint64(pow(FACTOR, n, 1 << 64)) + right[:size]
 
     part, n, found, done = BYTE[data], 1, None, 0
-    while n <= GRAM:
-        if GRAM & n:
+    while n <= gram:
+        if gram & n:
             found = part if found is None else joined(part, found[n:], done)
             done += n
         part, n = joined(part, part[n:], n), 2 * n
@@ -57,18 +59,19 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return found ^ found >> np.uint64(29)
 
 
-def parse(data: bytes, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+def parse(data: bytes, ends: np.ndarray, size: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Phrases of texts that stand one behind the other, up to ``ends``.
 
     Returns trigger hash, phrase hash, first string's start and number of strings.
+    With a ``gram`` of ``size`` each string is its own trigger and phrase.
     """
     nothing = (np.empty(0, np.int64),) * 4
     if len(data) < size:
         return nothing
-    hashes = _rolling(np.frombuffer(data, np.uint8))
+    hashes = _rolling(np.frombuffer(data, np.uint8), gram)
     bits = np.uint64(len(data).bit_length())
     least = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)  # the first of equal hashes wins
-    span, width = 1, size - GRAM + 1
+    span, width = 1, size - gram + 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -104,11 +107,11 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tu
         yield part
 
 
-def _parsed(size: int):
+def _parsed(size: int, gram: int = GRAM):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _stretches(batches, size):
             ends = np.cumsum([len(data) for _, _, data in part])
-            trigger, phrase, start, width = parse(b"".join(data for _, _, data in part), ends, size)
+            trigger, phrase, start, width = parse(b"".join(data for _, _, data in part), ends, size, gram)
             if not len(start):
                 continue
             own = np.searchsorted(ends, start, side="right")
@@ -128,37 +131,19 @@ def _parsed(size: int):
     return run
 
 
-def _cut(size: int):
-    """The bytes of the phrases that ``edges`` lists for a text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parsed_again(size: int, gram: int):
+    """Parses the phrases that ``edges`` lists for a text by triggers of ``gram`` bytes."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, tie, text, edges in zip(*(batch.column(i) for i in range(4))):
                 tie, data, edges = tie.as_py(), text.as_py(), edges.as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([e["trigger"] for e in edges]), pa.array([doc.as_py()] * len(edges)), pa.array([e["place"] for e in edges]),
+                    [pa.array([doc.as_py()] * len(edges)), pa.array([e["place"] for e in edges]),
                      pa.array([data[e["place"] - tie:e["place"] - tie + e["width"] + size - 1] for e in edges], pa.binary())],
-                    ["trigger", "doc", "place", "bytes"])
-    return run
-
+                    ["doc", "place", "bytes"])
 
-def _late(size: int):
-    """Strings that an earlier phrase of their trigger holds; phrases come by trigger in corpus order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen = None, {}
-        for batch in batches:
-            out = []
-            for trigger, doc, place, data in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                if trigger != last:
-                    last, seen = trigger, {}
-                for at in range(len(data) - size + 1):
-                    # Equal rows share a place; neither is earlier.
-                    if seen.setdefault(data[at:at + size], (doc, place + at)) != (doc, place + at):
-                        out.append((doc, place + at))
-            # Neighbouring strings travel as one span.
-            doc, place = (np.array([x[i] for x in out], dtype=np.int64) for i in (0, 1))
-            begin = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)][:len(out)])
-            yield pa.RecordBatch.from_arrays([pa.array(doc[begin]), pa.array(place[begin]), pa.array(np.diff(np.r_[begin, len(out)]))],
-                                             ["doc", "place", "width"])
+        return _parsed(size, gram)(cut(batches))
     return run
 
 
@@ -193,24 +178,31 @@ def drop_repeats(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_
     # Both joins below ask for the same columns of the texts, so they are shuffled once.
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.shiftleft(F.xxhash64(text).bitwiseAND(F.lit((1 << 20) - 1)), PLACE_BITS).alias("tie"), text.alias("text"))
-    phrases = texts.select("doc", "tie", "text").mapInArrow(_parsed(size), "trigger long, phrase long, doc long, place long, width long")
+    phrase = "trigger long, phrase long, doc long, place long, width long"
     here = F.struct("doc", "place")
     same = Window.partitionBy("trigger")
     first = F.first(here).over(Window.partitionBy("trigger", "phrase").orderBy("doc", "place"))
-    marks = phrases.select("trigger", "doc", "place", "width", first.alias("first"), F.min("phrase").over(same).alias("low"),
-                           F.max("phrase").over(same).alias("high"))
     repeated = (F.col("width") < 0) | (F.col("first") != here)
-    marks = saved(marks.select("trigger", "doc", "place", F.abs("width").alias("width"), repeated.alias("repeated"),
-                               (F.col("low") != F.col("high")).alias("edge")).where("repeated OR edge"), "phrases")
+    span = ("doc", "place", F.abs("width").alias("width"))
     tie = F.col("place") - F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-    by_text = lambda rows, name, *more: (rows.groupBy("doc", tie.alias("tie"))
-                                         .agg(F.collect_list(F.struct("place", "width", *more)).alias(name)))
-    edges = by_text(marks.where("NOT repeated"), "edges", "trigger")
-    cut = (texts.join(edges, ["doc", "tie"]).select("doc", "tie", "text", "edges")
-           .mapInArrow(_cut(size), "trigger long, doc long, place long, bytes binary"))
-    late = (cut.repartition("trigger").sortWithinPartitions("trigger", "doc", "place")
-            .mapInArrow(_late(size), "doc long, place long, width long"))
-    spans = by_text(marks.where("repeated").select("doc", "place", "width").unionByName(late), "spans")
+    by_text = lambda rows, name: rows.groupBy("doc", tie.alias("tie")).agg(F.collect_list(F.struct("place", "width")).alias(name))
+
+    def marked(phrases: DataFrame) -> DataFrame:
+        """Phrases that are repeated as a whole, and edges: first ones whose trigger has others."""
+        marks = phrases.select("trigger", "doc", "place", "width", first.alias("first"), F.min("phrase").over(same).alias("low"),
+                               F.max("phrase").over(same).alias("high"))
+        return saved(marks.select(*span, repeated.alias("repeated"), (F.col("low") != F.col("high")).alias("edge"))
+                     .where("repeated OR edge"), "phrases")
+
+    def again(marks: DataFrame, gram: int) -> DataFrame:
+        edges = by_text(marks.where("NOT repeated"), "edges")
+        return texts.join(edges, ["doc", "tie"]).select("doc", "tie", "text", "edges").mapInArrow(_parsed_again(size, gram), phrase)
+
+    long = marked(texts.select("doc", "tie", "text").mapInArrow(_parsed(size), phrase))
+    short = marked(again(long, size - max(1, (size - GRAM) // 9)))
+    strings = again(short, size).withColumn("first", first).where(repeated).select(*span)
+    whole = long.where("repeated").unionByName(short.where("repeated")).select("doc", "place", "width")
+    spans = by_text(whole.unionByName(strings), "spans")
     return (texts.join(spans, ["doc", "tie"], "left").select("doc", "tie", "text", "spans")
             .mapInArrow(_kept(size), "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
