@@ -25,7 +25,7 @@ from cpgspark.llm.blockmax import BlockMaxIndex
 from cpgspark.llm.storage import read, rows_where, saved
 from cpgspark.llm.words import shingles, words
 
-WEAKEST = 0.05  # of the best term's chi-squared value
+PUREST = 0.8  # share of one label, weighed by how rare the label is, from which a term tells
 STARTS = (4, 5, 6, 7)  # lengths of word starts, in bytes; they end in * to differ from words
 SHARES = (0, 0.005, 0.01)  # of a text's words; a term that makes up the second or third also counts with one or two % behind it
 
@@ -69,16 +69,18 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def telling_terms(train: DataFrame, n_docs: int, n_toxic: int, most: int, least_chi2: float) -> list[tuple[bytes, int]]:
     """Terms whose presence depends on the label by a chi-squared test, with their
-    documents.  Those far weaker than the best are left out: words of the topics
-    and copied passages that toxic texts happen to share."""
+    documents.  Those found with both labels are left out: words of the topics and
+    copied passages that toxic texts happen to share.  Neither test compares terms,
+    so a language with few toxic texts keeps its own."""
     counts = train.select("text", "toxic").mapInArrow(_counted, "term binary, docs long, toxic long")
     total = counts.groupBy("term").agg(F.sum("docs").alias("d"), F.sum("toxic").alias("t")).where("d >= 3")
     share = n_toxic / n_docs
     gap = F.col("t") - F.col("d") * share
     chi2 = gap * gap * n_docs / (F.col("d") * share * (1 - share) * (F.lit(n_docs + 1) - F.col("d")))
-    rows = total.withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2).orderBy(F.desc("chi2"), "term").limit(most)
-    rows = rows.collect()
-    return [(bytes(row.term), row.d) for row in rows if row.chi2 >= WEAKEST * rows[0].chi2]
+    toxic, plain = F.col("t") / n_toxic, (F.col("d") - F.col("t")) / (n_docs - n_toxic)
+    pure = F.greatest(toxic, plain) >= PUREST * (toxic + plain)
+    rows = total.withColumn("chi2", chi2).where((F.col("chi2") >= least_chi2) & pure).orderBy(F.desc("chi2"), "term").limit(most)
+    return [(bytes(row.term), row.d) for row in rows.collect()]
 
 
 class Vectors:
