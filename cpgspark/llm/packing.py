@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cpgspark.llm.storage import read, saved
-from cpgspark.llm.tokens import encoder, tokenizer_file
+from cpgspark.llm.tokens import encoder, grouped, tokenizer_file
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECE_COLUMNS = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -36,8 +36,9 @@ def _pieces(path: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder(path).ids(text.as_py() or "") + end
+            found = (ids for texts in grouped(batch.column(1)) for ids in encoder(path).all_ids(texts))
+            for doc, ids in zip(batch.column(0).to_pylist(), found):
+                ids += end
                 n, at = len(ids) // 4, 0
                 for piece, stop in enumerate(range((n - 1) % size + 1, n + 1, size)):
                     rows.append({"doc_id": doc, "piece": piece, "start": at, "length": stop - at,

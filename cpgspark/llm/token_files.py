@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cpgspark.llm.storage import read
-from cpgspark.llm.tokens import encoder, tokenizer_file
+from cpgspark.llm.tokens import encoder, grouped, tokenizer_file
 from cpgspark.session import new_work_dir
 
 BLOCK, CHUNK = 1 << 15, 1 << 20  # ids in a block; a chunk ends with the document that reaches so many
@@ -80,9 +80,10 @@ def _chunks(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, chunk, docs, parts, size = None, 0, [], [], 0
         for batch in batches:
-            for doc, text, shard in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            found = (ids for texts in grouped(batch.column(1)) for ids in encoder(path).all_ids(texts))
+            for doc, ids, shard in zip(batch.column(0).to_pylist(), found, batch.column(2).to_pylist()):
                 docs.append(doc)
-                parts.append(encoder(path).ids(text.as_py() or "") + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= CHUNK:
                     yield pa.RecordBatch.from_pylist([encode_chunk(shard, chunk, docs, parts)], COLUMNS)

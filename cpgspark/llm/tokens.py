@@ -5,19 +5,25 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: White space as the tokenizers' patterns know it.
 SPACE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 RUN = re.compile(f"[{SPACE}][ \n]")
+SINGLE_MARK = re.compile(r"(?<=[a-z0-9])([.,;:!?])(?![^ \n])")
 
 
 class Encoder:
-    """Ids as the tokenizer gives them for the whole text, without special tokens;
-    strings of special tokens inside a text are ordinary text.
+    """Ids as the tokenizer gives them for the whole text, without special tokens around it.
+
+    Strings of special tokens inside a text become those tokens, as the tokenizer
+    reads them by default; with ``plain`` they are ordinary text.
 
     No token of a word-level tokenizer reaches from a word into the white space
     behind it, so a text's ids are those of its units (white space, then a word)
@@ -25,35 +31,66 @@ class Encoder:
     words come early.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 500_000, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self._forget(most)
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.drops_space = encode("a b") == encode("\n\ta\xa0 b ") == encode("a") + encode("b")
+        # Capitals and marks behind a word then make no new units.
+        self.lowers = encode("Ab, C1.") == encode("ab") + encode(",") + encode("c1") + encode(".")
+
+    def _forget(self, most: int) -> None:
         self.most = most
         self.spaced: dict[str, bytes] = {}  # by the word behind one space, or by line break and word
         self.exact: dict[str, bytes] = {}
-        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.drops_space = encode("a b") == encode("\n\ta\xa0 b ") == encode("a") + encode("b")
+        self.drops_space = self.lowers = False
 
-    def _look_up(self, units: list[str], known: dict[str, bytes], space: str) -> bytes:
-        found = list(map(known.get, units))
-        if None in found:
-            new = list({unit for unit, ids in zip(units, found) if ids is None})
-            encoded = self.tokenizer.encode_batch_fast([unit if unit[:1] == "\n" else space + unit for unit in new],
-                                                       add_special_tokens=False)
-            more = {unit: array("I", e.ids).tobytes() for unit, e in zip(new, encoded)}
-            if len(self.spaced) + len(self.exact) < self.most:
-                known.update(more)
-            found = [more[unit] if ids is None else ids for unit, ids in zip(units, found)]
-        return b"".join(found)
+    def encoded(self, units: list[str]) -> list[bytes]:
+        """The ids of each unit by itself."""
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+    def _units(self, text: str) -> tuple[list[str], list[str]]:
+        """The text's units in order: first exact ones, then those with a space before them."""
         if self.drops_space and not any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # which split() takes for white space
-            return self._look_up(text.split(), self.exact, "")
+            if self.lowers and text.isascii():
+                text = SINGLE_MARK.sub(r" \1", text.lower())
+            return text.split(), []
         if RUN.search(text):
-            return self._look_up(UNIT.findall(text), self.exact, "")
+            return UNIT.findall(text), []
         first, *units = text.replace("\n", " \n").split(" ")
-        return self._look_up([first], self.exact, "") + self._look_up(units, self.spaced, " ")
+        return [first], units
+
+    def all_ids(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; new units of all texts are encoded together."""
+        split = [self._units(text) for text in texts]
+        added = []
+        for side, (known, space) in enumerate(((self.exact, ""), (self.spaced, " "))):
+            new = list({unit for units in split for unit in filterfalse(known.__contains__, units[side])})
+            known.update(zip(new, self.encoded([unit if unit[:1] == "\n" else space + unit for unit in new]) if new else ()))
+            added.append((known, new))
+        ids = [b"".join(chain(map(self.exact.__getitem__, exact), map(self.spaced.__getitem__, spaced))) for exact, spaced in split]
+        if len(self.spaced) + len(self.exact) > self.most:
+            for known, new in added:
+                for unit in new:
+                    del known[unit]
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        return self.all_ids([text])[0]
+
+
+def grouped(values: pa.Array, most: int = 4 << 20) -> Iterator[list[str]]:
+    """The texts of an Arrow array, null as empty, in lists of about ``most`` characters."""
+    texts, held = [], 0
+    for value in values:
+        texts.append(value.as_py() or "")
+        held += len(texts[-1])
+        if held >= most:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
 
 
 @lru_cache(maxsize=2)
