@@ -134,7 +134,7 @@ def merge_rows(ids: np.ndarray, merges: Merges) -> np.ndarray:
 class TreeEncoder(Encoder):
     """Ids as the tokenizers library gives them for a byte-level BPE file."""
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 200_000):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         model, before = stored["model"], stored["pre_tokenizer"]
@@ -151,9 +151,6 @@ class TreeEncoder(Encoder):
         self.added = {token["content"]: token["id"] for token in stored["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.added else None
-        byte_of = {letter: byte for byte, letter in enumerate(letters)}
-        self.bytes = {i: bytes(byte_of[letter] for letter in token) for token, i in vocab.items()}
-        self.bytes |= {i: token.encode() for token, i in self.added.items()}
 
     def _pieces(self, unit: str) -> list[str | int]:
         """The parts of a unit that are merged each for itself, and ids of special tokens."""
@@ -193,9 +190,21 @@ class TreeEncoder(Encoder):
             known.update(zip(names, [stored[a:b] for a, b in zip(stops, stops[1:])]))
         return [known[found[0]] if len(found) == 1 else b"".join(map(known.__getitem__, found)) for found in pieces]
 
-    def text(self, ids: bytes) -> str:
-        """The text that ids stand for; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    found = {i: bytes(map(byte_of.__getitem__, token)) for token, i in stored["model"]["vocab"].items()}
+    found |= {token["id"]: token["content"].encode() for token in stored["added_tokens"]}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+def decoded(ids: bytes, tokens: list[bytes]) -> str:
+    """The text that ids stand for; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -221,9 +230,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text that the ids stand for; null ids give an empty one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tree_encoder(tokenizer_path)
+        tokens = token_bytes(tokenizer_path)
         for batch in batches:
-            texts = [encoder.text(ids.as_py() or b"") for ids in batch.column(1)]
+            texts = [decoded(ids.as_py() or b"", tokens) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 

@@ -80,7 +80,7 @@ class Encoder:
         return self.all_ids([text])[0]
 
 
-def grouped(values: pa.Array, most: int = 4 << 20) -> Iterator[list[str]]:
+def grouped(values: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
     """The texts of an Arrow array, null as empty, in lists of about ``most`` characters."""
     texts, held = [], 0
     for value in values:
