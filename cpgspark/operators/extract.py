@@ -54,6 +54,15 @@ def _edges(df: DataFrame, edge_type: str, src: str, dst: str, var: str | None =
     )
 
 
+def latest_definition(flow_rows: DataFrame, by: str) -> DataFrame:
+    """The uses that follow a definition of their variable, with ``definer``: ``by`` of the latest one."""
+    earlier = (Window.partitionBy(*FILE_KEY, "flow_scope_pre", "name")
+               .orderBy("stmt_pre", "is_def")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (flow_rows.withColumn("definer", F.last(F.when(F.col("is_def") == 1, F.col(by)), ignorenulls=True).over(earlier))
+            .where((F.col("is_def") == 0) & F.col("definer").isNotNull()))
+
+
 def file_outcomes(metadata: DataFrame, errors: DataFrame) -> DataFrame:
     """One row per file: every file of a build is in exactly one of the two tables."""
     parsed = metadata.select(*FILE_KEY, F.lit("parsed").alias("status"), "num_nodes", "num_edges", "loc")
@@ -167,15 +176,13 @@ class CpgBuild:
         return _edges(exploded, "CFG", "src", "dst")
 
     # ------------------------------------------------------------- DFG edges
-    @cached_property
-    def dfg_edges(self) -> DataFrame:
-        """Latest earlier definition to each use, per flow scope and variable.
+    def flow_rows(self, expressions: bool = False) -> DataFrame:
+        """Uses and definitions of variables by statements, in flow scopes.
 
-        Uses and definitions come from ``Name`` rows classified by their
-        statement kind and the statement field that leads to them; function
-        parameters define at the function's own node.  Within a statement,
-        uses sort before definitions, so ``x = x + 1`` reads the older ``x``.
-        Repeated uses give repeated events, as the producer emits them.
+        They come from ``Name`` rows classified by their statement kind and the
+        statement field that leads to them; function parameters define at the
+        function's own node.  With ``expressions``, expression statements use
+        every name they load.
         """
         s = self.syntax
         plain = F.col("parent_pre") == F.col("stmt_pre")
@@ -184,27 +191,31 @@ class CpgBuild:
         kind, fld = F.col("stmt_kind"), F.col("stmt_field")
         is_use = (((kind.isin("Assign", "AnnAssign", "AugAssign", "Return") & (fld == "value"))
                    | (kind.isin("If", "While") & (fld == "test"))
-                   | (kind.isin("For", "AsyncFor") & (fld == "iter"))) & load) \
+                   | (kind.isin("For", "AsyncFor") & (fld == "iter"))
+                   | ((kind == "Expr") & F.lit(expressions))) & load) \
             | ((kind == "AugAssign") & (fld == "target") & plain)
         is_def = ((kind == "Assign") & (fld == "targets") & store) \
             | (kind.isin("AnnAssign", "AugAssign") & (fld == "target") & plain) \
             | (kind.isin("For", "AsyncFor") & (fld == "target") & store)
         names = s.where((F.col("kind") == "Name") & F.col("flow_scope_pre").isNotNull())
         cols = [*FILE_KEY, "flow_scope_pre", "name", "stmt_pre", "pre"]
-        flow_rows = (names.where(is_use).select(*cols, F.lit(0).alias("is_def"))
-                     .unionByName(names.where(is_def).select(*cols, F.lit(1).alias("is_def")))
-                     .unionByName(s.where(F.col("kind") == "param")
-                                  .select(*cols, F.lit(1).alias("is_def"))))
+        return (names.where(is_use).select(*cols, F.lit(0).alias("is_def"))
+                .unionByName(names.where(is_def).select(*cols, F.lit(1).alias("is_def")))
+                .unionByName(s.where(F.col("kind") == "param")
+                             .select(*cols, F.lit(1).alias("is_def"))))
+
+    @cached_property
+    def dfg_edges(self) -> DataFrame:
+        """Latest earlier definition to each use, per flow scope and variable.
+
+        Within a statement, uses sort before definitions, so ``x = x + 1`` reads
+        the older ``x``.  Repeated uses give repeated events, as the producer
+        emits them.
+        """
         stmt_ids = self.node_rows.select(*FILE_KEY, F.col("pre").alias("stmt_pre"),
                                          F.col("node_id").alias("stmt_id"))
-        earlier = (Window.partitionBy(*FILE_KEY, "flow_scope_pre", "name")
-                   .orderBy("stmt_pre", "is_def")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        resolved = (flow_rows.join(stmt_ids, FILE_KEY + ["stmt_pre"], "inner")
-                    .withColumn("src", F.last(F.when(F.col("is_def") == 1, F.col("stmt_id")),
-                                              ignorenulls=True).over(earlier))
-                    .where((F.col("is_def") == 0) & F.col("src").isNotNull()))
-        return _edges(resolved, "DFG", "src", "stmt_id", "name")
+        resolved = latest_definition(self.flow_rows().join(stmt_ids, FILE_KEY + ["stmt_pre"], "inner"), "stmt_id")
+        return _edges(resolved, "DFG", "definer", "stmt_id", "name")
 
     # ------------------------------------------------------------ CALL edges
     @cached_property

@@ -64,6 +64,7 @@ SYNTAX_SCHEMA = T.StructType([
     T.StructField("stmt_kind", T.StringType()),
     T.StructField("stmt_field", T.StringType()),
     T.StructField("flow_scope_pre", T.IntegerType()),
+    T.StructField("function_pre", T.IntegerType()),
     T.StructField("line_start", T.IntegerType()),
     T.StructField("line_end", T.IntegerType()),
     T.StructField("col_start", T.IntegerType()),
@@ -125,24 +126,27 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **o
     pre = 0
     # Work items: node, depth, parent_pre, parent_kind, field, kept_parent_pre,
     # scope, (stmt_pre, stmt_kind, stmt_field, stmt_flow), flow scope of the
-    # node if it is a statement, function whose parameter list holds the node.
-    stack = [(tree, 0, None, None, None, None, "", None, None, None)]
+    # node if it is a statement, function whose parameter list holds the node,
+    # nearest function around the node.
+    stack = [(tree, 0, None, None, None, None, "", None, None, None, None)]
     while stack:
         (node, depth, parent_pre, parent_kind, field, kept_parent_pre,
-         scope, stmt_ctx, flow, param_of) = stack.pop()
+         scope, stmt_ctx, flow, param_of, function_pre) = stack.pop()
         kind = type(node).__name__
         my_pre = pre
         pre += 1
 
         if kind in _KEPT:
             is_module = kind == "Module"
+            stmt_pre, stmt_kind, stmt_field, _ = (stmt_ctx if kind == "Call" else None) or (None, None, None, None)
             rows.add(
                 repo_commit=repo_commit, file_path=file_path, pre=my_pre, depth=depth,
                 kind=kind, name=getattr(node, "name", None) if kind in SCOPE_KINDS else None,
                 callee=_callee(node) if kind == "Call" else None,
                 parent_pre=parent_pre, parent_kind=parent_kind, field=field,
                 kept_parent_pre=kept_parent_pre, scope=scope,
-                flow_scope_pre=flow,
+                stmt_pre=stmt_pre, stmt_kind=stmt_kind, stmt_field=stmt_field,
+                flow_scope_pre=flow, function_pre=function_pre,
                 line_start=0 if is_module else node.lineno,
                 line_end=0 if is_module else (node.end_lineno if node.end_lineno is not None else node.lineno),
                 col_start=None if is_module else node.col_offset,
@@ -174,6 +178,7 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **o
         if kind in SCOPE_KINDS:
             child_scope = f"{scope}.{node.name}" if scope else node.name
         is_stmt = isinstance(node, ast.stmt)
+        child_function = my_pre if kind in FUNCTION_KINDS else function_pre
 
         children = []
         for fname, value in ast.iter_fields(node):
@@ -200,7 +205,7 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **o
                 child_param_of = None
             for item in items:
                 children.append((item, depth + 1, my_pre, kind, fname, child_kept_parent,
-                                 child_scope, child_stmt_ctx, child_flow, child_param_of))
+                                 child_scope, child_stmt_ctx, child_flow, child_param_of, child_function))
         stack.extend(reversed(children))
 
 

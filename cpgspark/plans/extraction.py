@@ -7,9 +7,12 @@ are checkpointed and every output (nodes, edges, metadata, errors) reads them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cpgspark.operators import taint
 from cpgspark.operators.extract import EDGE_COLUMNS, NODE_COLUMNS, CpgBuild, file_outcomes
 from cpgspark.session import new_work_dir
 from cpgspark.sources import discovery
@@ -165,3 +168,10 @@ def file_graph_delta(spark: SparkSession, tables_dir: str, old: str = BASE_COMMI
                     (c("num_nodes_new") - c("num_nodes_old")).alias("nodes_delta"),
                     "num_edges_old", "num_edges_new",
                     (c("num_edges_new") - c("num_edges_old")).alias("edges_delta")))
+
+
+# ----------------------------------------------------------------- analyses
+def taint_paths(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
+                sources: Sequence[str] = taint.SOURCES, sinks: Sequence[str] = taint.SINKS) -> DataFrame:
+    """Sensitive calls that values from external input can reach."""
+    return taint.taint_paths(build_for_commit(spark, tables_dir, commit), sources, sinks)
