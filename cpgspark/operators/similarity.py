@@ -13,11 +13,12 @@ line-hash sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cpgspark.functions.text import LINE_BREAK_CLASS, content_hash
-from cpgspark.session import checkpoint_root
+from cpgspark.operators.components import smallest_connected
+from cpgspark.session import checkpoint_root, written
 
 # Characters Python's str.strip() removes that Java's \s (Unicode mode) keeps.
 _STRIP = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -55,6 +56,23 @@ def line_sets(decoded: DataFrame) -> DataFrame:
             .groupBy("file_path").agg(F.array_sort(F.collect_list("h")).alias("hashes")))
 
 
+def band_keys(sets: DataFrame, key: str, bands: int, rows: int) -> DataFrame:
+    """``key``, band and bucket for each band of a set's ``bands * rows`` least hashes."""
+    # One minimum per hash seed, taken inside each file's own hashes; a band is a run of them.
+    minima = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+                         lambda i: F.array_min(F.transform("hashes", lambda h: F.xxhash64(i, h))))
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                          lambda band: F.xxhash64(F.slice("minima", band * rows + 1, rows)))
+    return (sets.select(key, minima.alias("minima"))
+            .select(key, F.posexplode(buckets).alias("band", "bucket")))
+
+
+def jaccard(a: str, b: str) -> Column:
+    """Share of common members of two arrays without repeats."""
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
+
+
 def near_duplicate_files(decoded: DataFrame, threshold: float = 0.8, bands: int = 20,
                          rows: int = 5) -> DataFrame:
     """Pairs ``path_a < path_b`` whose line-set Jaccard similarity is at
@@ -69,22 +87,15 @@ def near_duplicate_files(decoded: DataFrame, threshold: float = 0.8, bands: int
               .agg(F.min("file_path").alias("rep"), F.first("hashes").alias("hashes")))
     members = sets.select("set_id", "file_path")
 
-    # One minimum per hash seed, taken inside each file's own hashes; a band is a run of them.
-    minima = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                         lambda i: F.array_min(F.transform("hashes", lambda h: F.xxhash64(i, h))))
-    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                          lambda band: F.xxhash64(F.slice("minima", band * rows + 1, rows)))
-    band_keys = (groups.select("rep", minima.alias("minima"))
-                 .select("rep", F.posexplode(buckets).alias("band", "bucket")))
-    a, b = band_keys.alias("a"), band_keys.alias("b")
+    keys = band_keys(groups, "rep", bands, rows)
+    a, b = keys.alias("a"), keys.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                          & (F.col("a.rep") < F.col("b.rep")))
                   .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
     ga = groups.select(F.col("rep").alias("rep_a"), F.col("hashes").alias("ha"), F.col("set_id").alias("sa"))
     gb = groups.select(F.col("rep").alias("rep_b"), F.col("hashes").alias("hb"), F.col("set_id").alias("sb"))
-    inter = F.size(F.array_intersect("ha", "hb"))
     scored = (candidates.join(ga, "rep_a").join(gb, "rep_b")
-              .select("sa", "sb", (inter / (F.size("ha") + F.size("hb") - inter)).alias("similarity"))
+              .select("sa", "sb", jaccard("ha", "hb").alias("similarity"))
               .where(F.col("similarity") >= threshold))
     ma = members.select(F.col("set_id").alias("sa"), F.col("file_path").alias("pa"))
     mb = members.select(F.col("set_id").alias("sb"), F.col("file_path").alias("pb"))
@@ -96,6 +107,57 @@ def near_duplicate_files(decoded: DataFrame, threshold: float = 0.8, bands: int
                         "similarity")
 
 
+def likeness_links(sets: DataFrame, bands: int = 20, rows: int = 5, absorb: float = 0.8, link: float = 0.7) -> DataFrame:
+    """Links (src, dst) that join all sets alike into connected groups.
+
+    ``sets``: set_id and hashes.  In each bucket of a band every set is compared with
+    one representative only.  Sets with at least the ``link`` similarity are linked to
+    it; those with ``absorb`` or more then leave the bucket with it, and the others are
+    compared with the next one.  Distances obey the triangle inequality, so a set that
+    is within ``absorb - link`` of one that leaves is linked to the same representative:
+    sets of similarity 0.9 that meet in a bucket always end in one group.  A group of
+    copies costs as many comparisons as it has members.
+    """
+    waiting = written(band_keys(sets, "set_id", bands, rows))
+    hashes = lambda side: sets.select(F.col("set_id").alias(side), F.col("hashes").alias(f"{side}_hashes"))
+    found: DataFrame | None = None
+    while True:
+        first = waiting.groupBy("band", "bucket").agg(F.min("set_id").alias("dst"))
+        waiting = written(waiting.join(first, ["band", "bucket"]).where(F.col("set_id") != F.col("dst")))
+        if waiting.isEmpty():
+            return found if found is not None else waiting.select(F.col("set_id").alias("src"), "dst")
+        compared = written(
+            waiting.select(F.col("set_id").alias("src"), "dst").distinct().join(hashes("src"), "src").join(hashes("dst"), "dst")
+            .select("src", "dst", jaccard("src_hashes", "dst_hashes").alias("similarity")).where(F.col("similarity") >= link))
+        links = compared.select("src", "dst")
+        found = links if found is None else found.unionByName(links)
+        absorbed = compared.where(F.col("similarity") >= absorb).select(F.col("src").alias("set_id"), "dst")
+        waiting = written(waiting.join(absorbed, ["set_id", "dst"], "left_anti").select("set_id", "band", "bucket"))
+
+
+def copy_clusters(decoded: DataFrame) -> DataFrame:
+    """Every decodable file with its content's hash and number of copies, and the family of
+    exact and near copies it belongs to, named after its smallest path.
+
+    Near copies share at least about 0.8 of their trimmed lines; families are joined by
+    chains of them.  Files without any text in their lines are alike only if they are equal.
+    """
+    text = F.col("text")
+    files = written(decoded.where(text.isNotNull()).select("file_path", content_hash(text).alias("file_hash"), "text")
+                    .dropDuplicates(["file_path"]))
+    contents = files.groupBy("file_hash").agg(F.count(F.lit(1)).alias("copies"), F.min("file_path").alias("file_path"))
+    lines = written(line_sets(files.join(contents.select("file_path"), "file_path", "left_semi"))
+                    .withColumn("set_id", F.xxhash64("hashes")))
+    roots = smallest_connected(likeness_links(lines.dropDuplicates(["set_id"]))).withColumnRenamed("id", "set_id")
+    family = F.coalesce(F.coalesce("root", "set_id").cast("string"), "file_hash")
+    contents = written(contents.join(lines.select("file_path", "set_id"), "file_path", "left").join(roots, "set_id", "left")
+                       .select("file_hash", "copies", "file_path", family.alias("family")))
+    families = contents.groupBy("family").agg(F.min("file_path").alias("cluster_id"), F.sum("copies").alias("cluster_files"))
+    of_hash = contents.join(families, "family").select("file_hash", "copies", "cluster_id", "cluster_files")
+    return files.select("file_path", "file_hash").join(of_hash, "file_hash").select(
+        "file_path", "file_hash", "copies", "cluster_id", "cluster_files")
+
+
 def approx_name_cardinality(nodes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct names per node type."""
     return (nodes.where(F.col("node_type").isNotNull() & F.col("name").isNotNull())

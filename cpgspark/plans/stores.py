@@ -128,6 +128,19 @@ def recursive_functions(spark, d):
     return graph_algos.recursive_functions(_nodes(spark, d), _edges(spark, d))
 
 
+def call_layers(spark, d):
+    return graph_algos.call_layers(_nodes(spark, d), _edges(spark, d))
+
+
+def call_graph_components(spark, d, members_dir: str | None = None):
+    """One row per component.  Its members are written to ``members_dir``, by default a new
+    folder under the shared work folder: one row per function with its component_id."""
+    members, calls = graph_algos.call_component_members(_nodes(spark, d), _edges(spark, d))
+    members_dir = members_dir or new_work_dir(spark, "call-components")
+    members.write.mode("overwrite").parquet(members_dir)
+    return graph_algos.call_components(spark.read.parquet(members_dir), calls)
+
+
 def unreachable_functions(spark, d):
     return graph_algos.unreachable_functions(_nodes(spark, d), _edges(spark, d))
 
@@ -204,6 +217,10 @@ def file_copy_groups(spark, d, commit: str = BASE_COMMIT):
     return similarity.file_copy_groups(decoded_sources(spark, d, commit))
 
 
+def copy_clusters(spark, d, commit: str = BASE_COMMIT):
+    return similarity.copy_clusters(decoded_sources(spark, d, commit))
+
+
 def near_duplicate_files(spark, d, commit: str = BASE_COMMIT):
     return similarity.near_duplicate_files(decoded_sources(spark, d, commit))
 

@@ -77,6 +77,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def keep_partitioned(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder together with its partitioning.
 

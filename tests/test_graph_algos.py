@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 
 from cpgspark.operators import graph_algos as G
+from cpgspark.operators.components import links_between_cycles
 from cpgspark.operators import similarity as S
 from cpgspark.schemas import GRAPH_EDGES, GRAPH_NODES
 from cpgspark.session import keep_partitioned
@@ -166,5 +167,5 @@ def test_levels_do_not_shuffle_the_edge_list(spark):
 def test_only_links_between_cycles_are_searched(spark):
     # 1 -> 2 -> 3 -> 1 is a cycle, 5 calls itself; 3 -> 4 -> 5 joins them; the others lead in or out.
     links = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 5), (0, 1), (9, 0), (5, 6), (6, 7)]
-    left = G.links_between_cycles(spark.createDataFrame(links, "src int, dst int"))
+    left = links_between_cycles(spark.createDataFrame(links, "src int, dst int"))
     assert sorted(map(tuple, left.collect())) == [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 5)]
