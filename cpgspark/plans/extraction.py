@@ -8,11 +8,12 @@ are checkpointed and every output (nodes, edges, metadata, errors) reads them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgspark.operators import taint
+from cpgspark.operators import revisions, taint
 from cpgspark.operators.extract import EDGE_COLUMNS, NODE_COLUMNS, CpgBuild, file_outcomes
 from cpgspark.session import new_work_dir
 from cpgspark.sources import discovery
@@ -175,3 +176,18 @@ def taint_paths(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
                 sources: Sequence[str] = taint.SOURCES, sinks: Sequence[str] = taint.SINKS) -> DataFrame:
     """Sensitive calls that values from external input can reach."""
     return taint.taint_paths(build_for_commit(spark, tables_dir, commit), sources, sinks)
+
+
+def build_for_commits(spark: SparkSession, tables_dir: str, *commits: str) -> CpgBuild:
+    """One build of several commits; its rows are told apart by ``repo_commit``."""
+    return CpgBuild(reduce(DataFrame.unionByName, [decoded_sources(spark, tables_dir, commit) for commit in dict.fromkeys(commits)]))
+
+
+def change_impact(spark: SparkSession, tables_dir: str, old: str = BASE_COMMIT, new: str = LATER_COMMIT) -> DataFrame:
+    """Functions that a commit changes, and all functions that call them."""
+    return revisions.change_impact(build_for_commits(spark, tables_dir, old, new), old, new)
+
+
+def id_stability(spark: SparkSession, tables_dir: str, old: str = BASE_COMMIT, new: str = LATER_COMMIT) -> DataFrame:
+    """Definitions whose node ID did not survive an edit."""
+    return revisions.id_stability(build_for_commits(spark, tables_dir, old, new), old, new)
