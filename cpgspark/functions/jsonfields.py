@@ -14,6 +14,7 @@ record however many checks read them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -34,21 +35,27 @@ def is_utf8(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(value.cast("string")), F.lit(False))
 
 
-END_MARK = "end of value"
+END_MARK = f"end of value {uuid.uuid4()}"  # no value can hold it
 
 
-def parse_object(value: Column) -> Column:
-    """Variant of a binary value holding exactly one JSON object, else null.
+def _listed(value: Column) -> Column:
+    """The value parsed as the first element of a list whose second one is the end mark:
+    the parser stops after the first value, and anything behind it breaks the list or
+    moves the mark."""
+    return F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]')))
+
+
+def _only_object(value: Column, listed: Column, first: Column) -> Column:
+    element = lambda at: F.try_variant_get(listed, f"$[{at}]", "string")
+    alone = (element(1) == END_MARK) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(is_utf8(value) & alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
-    The parser stops after the first value, so the text is parsed as the first
-    element of a list whose second one marks the end: anything behind the object
-    breaks the list or moves the mark.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]')))
-    element = lambda at, kind: F.try_variant_get(listed, f"$[{at}]", kind)
-    first = element(0, "variant")
-    return F.when(is_utf8(value) & (element(1, "string") == END_MARK) & element(2, "variant").isNull()
-                  & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+def parse_object(value: Column) -> Column:
+    """Variant of a binary value holding exactly one JSON object, else null.  For many rows
+    use :func:`with_object`, which parses each value once."""
+    listed = _listed(value)
+    return _only_object(value, listed, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def with_object(records: DataFrame) -> DataFrame:
@@ -56,7 +63,10 @@ def with_object(records: DataFrame) -> DataFrame:
     (kept as is when the records already carry it)."""
     if "obj" in records.columns:
         return records
-    return computed_once(records, obj=parse_object(F.col("value")))
+    value, listed = F.col("value"), F.col("_listed")
+    parsed = computed_once(records, _listed=_listed(value))
+    parsed = computed_once(parsed, _first=F.try_variant_get(listed, "$[0]", "variant"))
+    return computed_once(parsed, obj=_only_object(value, listed, F.col("_first"))).drop("_listed", "_first")
 
 
 def with_members(df: DataFrame, names: Iterable[str]) -> DataFrame:
