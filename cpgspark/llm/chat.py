@@ -39,27 +39,33 @@ def unescaped(text: Column) -> Column:
 
 def _paths_up(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Path scores of all messages and, for each power of two, the ancestor
-    that many steps up.  ``nodes``: tree, id, up (null at a root), score."""
+    that many steps up.  ``nodes``: tree, id, up (null at a root), score.  Messages
+    that answer a ring never reach a root and are left out."""
     jumps, state = [], saved(nodes.select("tree", "id", "up", F.col("score").alias("sum")), "reply-paths")
-    while not state.where(F.col("up").isNotNull()).isEmpty():
+    most = nodes.count().bit_length()  # steps double, and no path has more messages than there are
+    while len(jumps) < most and not state.where(F.col("up").isNotNull()).isEmpty():
         jumps.append(state)
         above = state.select("tree", F.col("id").alias("up"), F.col("up").alias("up2"), F.col("sum").alias("sum2"))
         joined = state.where(F.col("up").isNotNull()).join(above, ["tree", "up"], "left")
         state = saved(joined.select("tree", "id", F.col("up2").alias("up"),
                                     (F.col("sum") + F.coalesce("sum2", F.lit(0.0))).alias("sum"))
                       .unionByName(state.where(F.col("up").isNull())), "reply-paths")
-    return state, jumps
+    return state.where(F.col("up").isNull()), jumps
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Messages of the ``branches`` best-scored root-to-leaf paths of each tree.
 
-    ``messages``: tree, id (unique in the tree), parent, role, text, score; other
-    columns are ignored.  A parent that is not in the tree makes its message a
+    ``messages``: tree, id, parent, role, text, score; other columns are ignored.  Of
+    rows with one tree and id the least by parent, role and text counts; those
+    without tree or id are left out.  A parent that is not in the tree makes its message a
     root.  Null scores count as 0; ties go to the larger leaf id, so to the
     latest reply.  Returns tree, branch (from 1), id, position (from 0), role, text.
-    Messages must not answer each other in a ring.
+    Messages that answer each other in a ring, and answers to them, are on no path.
     """
+    row = F.min(F.struct("parent", "role", "text", "score")).alias("row")
+    messages = (messages.where(F.col("tree").isNotNull() & F.col("id").isNotNull()).groupBy("tree", "id").agg(row)
+                .select("tree", "id", "row.*"))
     known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
     nodes = (messages.select("tree", "id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
              .join(known, ["tree", "parent"], "left")

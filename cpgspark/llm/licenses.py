@@ -38,7 +38,7 @@ FREEDOM = [
 ]
 UNKNOWN, EXCEPTION = 0.4, 0.1  # WITH adds an exception's freedom
 
-TOKEN = re.compile(rb"\s*(\(|\)|[A-Za-z0-9.+:-]+)")
+TOKEN = re.compile(rb"\s*(\(|\)|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 BINDS = {"OR": 1, "AND": 2, "WITH": 3}
 
 
@@ -52,7 +52,6 @@ def to_postfix(tokens: list[str]) -> list[str] | None:
     waiting: list[str] = []
     operand = False  # whether the last token ends an operand
     for token in tokens:
-        name = token.upper()
         if token == "(":
             if operand:
                 return None
@@ -65,12 +64,12 @@ def to_postfix(tokens: list[str]) -> list[str] | None:
             if not waiting:
                 return None
             waiting.pop()
-        elif name in BINDS:
+        elif token in BINDS:
             if not operand:
                 return None
-            while waiting and waiting[-1] != "(" and BINDS[waiting[-1]] >= BINDS[name]:
+            while waiting and waiting[-1] != "(" and BINDS[waiting[-1]] >= BINDS[token]:
                 out.append(waiting.pop())
-            waiting.append(name)
+            waiting.append(token)
             operand = False
         elif operand:
             return None
@@ -82,6 +81,22 @@ def to_postfix(tokens: list[str]) -> list[str] | None:
     return out + waiting[::-1]
 
 
+def whole_expression(tokens: list[str]) -> int:
+    """Length of the longest start of ``tokens`` that is an expression; what follows is not part of it."""
+    depth, operand, longest = 0, False, 0
+    for at, token in enumerate(tokens, 1):
+        starts = token != ")" and token not in BINDS  # an operand, which must not follow another
+        if starts == operand:
+            break
+        depth += (token == "(") - (token == ")")
+        if depth < 0:
+            break
+        operand = token != "(" and token not in BINDS
+        if operand and not depth:
+            longest = at
+    return longest
+
+
 def evaluate(tokens: list[str]) -> tuple[set[str], float] | None:
     """Licences of an expression and its freedom: the freer side of OR, the
     stricter side of AND.  None if malformed."""
@@ -112,15 +127,13 @@ def tagged(text: bytes) -> Iterator[tuple[set[str], float]]:
         tokens, operand, start = [], False, at
         while (match := TOKEN.match(text, start, end)) is not None:
             token = match[1].decode()
-            if operand and token != ")" and token.upper() not in BINDS:
+            if operand and token != ")" and token not in BINDS:
                 break
-            operand = token == ")" or token != "(" and token.upper() not in BINDS
+            operand = token == ")" or token != "(" and token not in BINDS
             tokens.append(token)
             start = match.end()
-        while tokens and (found := evaluate(tokens)) is None:
-            tokens.pop()  # what follows a whole expression is not part of it
-        if tokens:
-            yield found
+        if whole := whole_expression(tokens):
+            yield evaluate(tokens[:whole])
         at = text.find(TAG, at)
 
 

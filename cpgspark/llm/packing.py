@@ -107,12 +107,16 @@ def _packed(size: int, release: int, last: bool):
             emptiest = np.argsort(fill, kind="stable")
             taken = np.cumsum(np.bincount(bins, minlength=n)[emptiest]) <= release
             state = np.isin(bins, emptiest[taken & (fill[emptiest] < size)]).astype(np.int32)
-        return pd.DataFrame({"row": rows["row"], "length": lengths, "group": key[0], "bin": bins, "state": state})
+        stays = state == 0
+        certified = len(np.unique(bins[stays])) <= lower_bound(lengths[stays], size)
+        return pd.DataFrame({"row": rows["row"], "length": lengths, "group": key[0], "bin": bins, "state": state,
+                             "certified": certified})
     return run
 
 
 def pack(pieces: DataFrame, size: int = 2048, group_rows: int = 100_000, join: int = 8, rounds: int = 3) -> DataFrame:
-    """``pieces`` with sequence_id and offset: where each row goes.
+    """``pieces`` with sequence_id and offset, where each row goes, and certified: whether
+    a lower bound proves that its group's sequences could not be fewer.
 
     ``pieces`` needs a column length from 1 to ``size``; it should be a written
     table, as it is read several times.  ``group_rows`` bounds what one task holds;
@@ -127,9 +131,9 @@ def pack(pieces: DataFrame, size: int = 2048, group_rows: int = 100_000, join: i
     for turn in range(rounds):
         last = groups == 1 or turn == rounds - 1
         found = saved(todo.groupBy("group").applyInPandas(
-            _packed(size, group_rows // join, last), "row long, length long, group long, bin long, state int"), "packed")
+            _packed(size, group_rows // join, last), "row long, length long, group long, bin long, state int, certified boolean"), "packed")
         # 8 bits for the round, 31 for the group, 24 for the sequence.
-        done.append(found.where("state = 0").select("row", "length", (
+        done.append(found.where("state = 0").select("row", "length", "certified", (
             F.lit(turn << 55) + F.shiftleft("group", 24) + F.col("bin")).alias("sequence_id")))
         if last:
             break
@@ -144,13 +148,13 @@ def pack(pieces: DataFrame, size: int = 2048, group_rows: int = 100_000, join: i
 
 def _offsets(placed: DataFrame) -> DataFrame:
     before = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("row", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    return placed.select("row", "certified", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 0, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per piece of a document: doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset.
+    certified, sequence_id, offset.
 
     A document is its token ids and ``end_id``.  One longer than ``size`` is cut into
     pieces of ``size``, of which the first may be shorter.  Null texts count as

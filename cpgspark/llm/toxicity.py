@@ -113,8 +113,10 @@ class Neighbours:
     """Labelled examples and the votes they give.  Equal vectors are one example
     with the number of its documents and toxic documents."""
 
-    def __init__(self, vectors: Vectors, examples: list[tuple[int, list[int], list[float], int, int]], k: int, prior: float):
+    def __init__(self, vectors: Vectors, examples: list[tuple[int, list[int], list[float], int, int]], k: int, prior: float,
+                 both: bool = True):
         self.vectors, self.k, self.prior = vectors, k, prior
+        self.both = both  # whether there were examples of either label
         blank = [x for x in examples if not x[1]]
         examples = [x for x in examples if x[1]]
         self.ids = [x[0] for x in examples]
@@ -139,18 +141,21 @@ class Neighbours:
                 [self.ids[i] for i in found[:3]])
 
 
-def fit(spark: SparkSession, train: DataFrame, max_examples: int = 20_000, max_terms: int = 2_048, least_chi2: float = 30.0,
+def fit(spark: SparkSession, train: DataFrame, max_examples: int = 50_000, max_terms: int = 65_536, least_chi2: float = 30.0,
         k: int = 15) -> Neighbours:
     """Fit on ``train``: doc_id, text (binary), toxic (0 or 1, others are ignored).
 
-    Near copies count as one example.  The index holds at most
-    ``max_examples`` different vectors, those with the most documents first.
-    Without training rows every text scores one half.
+    Near copies count as one example, toxic if at least half of them are.  The index
+    holds at most ``max_examples`` different vectors, those with the most documents
+    first, and ``max_terms`` terms; both bounds are beyond what as many labelled
+    documents as ``max_examples`` give.  Without training rows every text scores one half.
     """
     train = train.where("toxic IN (0, 1)").select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("long"))
     # The copies of one text would make all of its words look telling.
+    first = F.min(F.struct("doc_id", "text")).alias("first")
     train = saved(train.mapInArrow(_families, "doc_id long, text binary, toxic long, family long")
-                  .dropDuplicates(["family"]).drop("family"), "labelled")
+                  .groupBy("family").agg(first, (F.avg("toxic") >= 0.5).cast("long").alias("toxic"))
+                  .select("first.doc_id", "first.text", "toxic"), "labelled")
     n_docs, n_toxic = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     telling = telling_terms(train, n_docs, n_toxic, max_terms, least_chi2) if 0 < n_toxic < n_docs else []
     vectors = Vectors(telling, n_docs)
@@ -168,7 +173,7 @@ def fit(spark: SparkSession, train: DataFrame, max_examples: int = 20_000, max_t
              .groupBy("terms", "weights").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
              .orderBy(F.desc("n"), F.xxhash64("terms", "weights")).limit(max_examples).collect())
     return Neighbours(vectors, [(r.doc_id, r.terms, r.weights, r.n, r.t) for r in found], k,
-                      n_toxic / n_docs if n_docs else 0.5)
+                      n_toxic / n_docs if n_docs else 0.5, 0 < n_toxic < n_docs)
 
 
 def score_texts(docs: DataFrame, neighbours: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,7 +192,9 @@ def score_texts(docs: DataFrame, neighbours: Neighbours, id_col: str = "doc_id",
 
 
 def without_toxic(docs: DataFrame, neighbours: Neighbours, least: float = 0.5) -> DataFrame:
-    """The documents that score below ``least``."""
+    """The documents that score below ``least``; all of them if the examples had one label only, or none."""
+    if not neighbours.both:
+        return docs
     model = docs.sparkSession.sparkContext.broadcast(neighbours)
     return rows_where(docs, lambda text: model.value.score(text)[0] < least)
 
