@@ -190,6 +190,8 @@ class TreeEncoder(Encoder):
             known.update(zip(names, [stored[a:b] for a, b in zip(stops, stops[1:])]))
         return [known[found[0]] if len(found) == 1 else b"".join(map(known.__getitem__, found)) for found in pieces]
 
+    encoded_together = encoded
+
 
 @lru_cache(maxsize=1)
 def token_bytes(path: str) -> list[bytes]:

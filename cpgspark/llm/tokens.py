@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -16,7 +17,9 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 RUN = re.compile(f"[{SPACE}][ \n]")
-SINGLE_MARK = re.compile(r"(?<=[a-z0-9])([.,;:!?])(?![^ \n])")
+SINGLE_MARK = re.compile("(?<=[a-z0-9\xdf-\xf6\xf8-\xff])([.,;:!?])(?![^ \n])")
+NOT_LATIN = re.compile("[^\x00-\xff]")
+BAR, TOGETHER = "|", 2_000  # what stands between units that are encoded together, and how many are
 
 
 class Encoder:
@@ -50,10 +53,25 @@ class Encoder:
         """The ids of each unit by itself."""
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
+    def encoded_together(self, units: list[str]) -> list[bytes]:
+        """As ``encoded``, for units without white space inside that start with some or come
+        from a tokenizer that drops it: such units do not change each other's ids."""
+        barred = [unit for unit in units if BAR in unit]
+        plain = [unit for unit in units if BAR not in unit]
+        glue = f" {BAR} " if self.drops_space else f" {BAR}"
+        texts = [glue.join([*plain[at:at + TOGETHER], ""]) for at in range(0, len(plain), TOGETHER)]
+        (bar,) = self.tokenizer.encode(f" {BAR}", add_special_tokens=False).ids
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], np.uint32)
+        stops = (4 * np.flatnonzero(ids == bar)).tolist()
+        data = ids.tobytes()
+        found = dict(zip(plain, [data[a:b] for a, b in zip([0, *(stop + 4 for stop in stops)], stops, strict=False)], strict=True))
+        found |= zip(barred, self.encoded(barred))
+        return [found[unit] for unit in units]
+
     def _units(self, text: str) -> tuple[list[str], list[str]]:
         """The text's units in order: first exact ones, then those with a space before them."""
         if self.drops_space and not any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # which split() takes for white space
-            if self.lowers and text.isascii():
+            if self.lowers and not NOT_LATIN.search(text):
                 text = SINGLE_MARK.sub(r" \1", text.lower())
             return text.split(), []
         if RUN.search(text):
@@ -67,7 +85,8 @@ class Encoder:
         added = []
         for side, (known, space) in enumerate(((self.exact, ""), (self.spaced, " "))):
             new = list({unit for units in split for unit in filterfalse(known.__contains__, units[side])})
-            known.update(zip(new, self.encoded([unit if unit[:1] == "\n" else space + unit for unit in new]) if new else ()))
+            encode = self.encoded_together if space or self.drops_space else self.encoded
+            known.update(zip(new, encode([unit if unit[:1] == "\n" else space + unit for unit in new]) if new else ()))
             added.append((known, new))
         ids = [b"".join(chain(map(self.exact.__getitem__, exact), map(self.spaced.__getitem__, spaced))) for exact, spaced in split]
         if len(self.spaced) + len(self.exact) > self.most:
