@@ -41,6 +41,10 @@ def valid_metadata(spark, d):
     return EV.valid_metadata(_topic(spark, d, "metadata_topic"))
 
 
+def size_timeline(spark, d):
+    return replays.size_timeline(_topic(spark, d, "metadata_topic"))
+
+
 TOPIC_TABLES = {"node_topic": NODES_TOPIC, "edge_topic": EDGES_TOPIC,
                 "metadata_topic": METADATA_TOPIC, "error_topic": ERRORS_TOPIC}
 
