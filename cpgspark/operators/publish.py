@@ -55,6 +55,16 @@ def encode_events(build: CpgBuild, run_time: str, repo: str | None = None) -> Da
     return nodes.unionByName(edges).unionByName(meta).unionByName(errors)
 
 
+def encode_deletes(nodes: DataFrame, edges: DataFrame, run_time: str) -> DataFrame:
+    """Events that delete nodes and edges, laid out as those of ``encode_events``; they
+    come before the other events of their file."""
+    gone = [*_envelope(run_time), F.col("file_path"), F.col("repo_commit"), F.lit(True).alias("is_delete")]
+    first = F.lit(-1).cast("long")
+    return (_json(NODES_TOPIC, nodes.withColumn("seq", first), [*gone, F.col("node_id")])
+            .unionByName(_json(EDGES_TOPIC, edges.withColumn("seq", first), [
+                *gone, *[F.col(c) for c in ("edge_id", "edge_type", "source_node_id", "target_node_id")]])))
+
+
 def topic_partition(topic: Column, key: Column) -> Column:
     """Stable partition of a key within its topic."""
     count = F.lit(1)
