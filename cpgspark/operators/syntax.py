@@ -7,7 +7,7 @@ control flow, data flow and call resolution are Spark windows and joins over
 these rows (:mod:`cpgspark.operators.extract`).
 
 Rows are emitted for the kept node kinds, for every ``Name`` (data flow needs
-them) and for every function parameter.  A file that fails to parse yields
+them), for every function parameter and for every imported name.  A file that fails to parse yields
 exactly one row carrying the error instead.
 """
 
@@ -55,6 +55,9 @@ SYNTAX_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("ctx", T.StringType()),
     T.StructField("callee", T.StringType()),
+    # Of a call, all names of its function (`a.b.f`); of a name imported from a module, that module.
+    T.StructField("dotted", T.StringType()),
+    T.StructField("bound", T.StringType()),  # what an import renames a name to
     T.StructField("parent_pre", T.IntegerType()),
     T.StructField("parent_kind", T.StringType()),
     T.StructField("field", T.StringType()),
@@ -112,6 +115,15 @@ def _callee(call: ast.Call) -> str | None:
     return None
 
 
+def _dotted(node: ast.expr) -> str | None:
+    """``a.b.f`` when the expression is made of names only."""
+    parts = []
+    while isinstance(node, ast.Attribute):
+        parts.append(node.attr)
+        node = node.value
+    return ".".join([node.id, *reversed(parts)]) if isinstance(node, ast.Name) else None
+
+
 def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **of_file) -> None:
     """Append the syntax rows of one file (or its single error row) to ``rows``.
     ``of_file``: columns for its Module row."""
@@ -128,6 +140,7 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **o
     # scope, (stmt_pre, stmt_kind, stmt_field, stmt_flow), flow scope of the
     # node if it is a statement, function whose parameter list holds the node,
     # nearest function around the node.
+    imported_from = None
     stack = [(tree, 0, None, None, None, None, "", None, None, None, None)]
     while stack:
         (node, depth, parent_pre, parent_kind, field, kept_parent_pre,
@@ -143,6 +156,7 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **o
                 repo_commit=repo_commit, file_path=file_path, pre=my_pre, depth=depth,
                 kind=kind, name=getattr(node, "name", None) if kind in SCOPE_KINDS else None,
                 callee=_callee(node) if kind == "Call" else None,
+                dotted=_dotted(node.func) if kind == "Call" else None,
                 parent_pre=parent_pre, parent_kind=parent_kind, field=field,
                 kept_parent_pre=kept_parent_pre, scope=scope,
                 stmt_pre=stmt_pre, stmt_kind=stmt_kind, stmt_field=stmt_field,
@@ -171,6 +185,12 @@ def flatten_source(rows: _Rows, repo_commit: str, file_path: str, text: str, **o
                 scope=scope, stmt_pre=param_of, stmt_kind=None,
                 flow_scope_pre=param_of,
             )
+        elif kind == "alias":  # comes right behind its import statement
+            rows.add(repo_commit=repo_commit, file_path=file_path, pre=my_pre, kind=kind, name=node.name,
+                     dotted=imported_from, bound=node.asname, stmt_pre=parent_pre, stmt_kind=parent_kind)
+
+        if kind in ("Import", "ImportFrom"):
+            imported_from = "." * node.level + (node.module or "") if kind == "ImportFrom" else None
 
         # State handed to the children.
         child_kept_parent = my_pre if kind in _KEPT else kept_parent_pre

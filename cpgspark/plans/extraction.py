@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgspark.operators import revisions, taint
+from cpgspark.operators import imports, revisions, taint
 from cpgspark.operators.extract import EDGE_COLUMNS, NODE_COLUMNS, CpgBuild, file_outcomes
 from cpgspark.session import new_work_dir
 from cpgspark.sources import discovery
@@ -191,3 +191,20 @@ def change_impact(spark: SparkSession, tables_dir: str, old: str = BASE_COMMIT,
 def id_stability(spark: SparkSession, tables_dir: str, old: str = BASE_COMMIT, new: str = LATER_COMMIT) -> DataFrame:
     """Definitions whose node ID did not survive an edit."""
     return revisions.id_stability(build_for_commits(spark, tables_dir, old, new), old, new)
+
+
+# ------------------------------------------------------------------ imports
+def import_graph(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
+                 roots: Sequence[str] = imports.SOURCE_ROOTS) -> DataFrame:
+    """The repository file or outside module behind every import of the built files."""
+    return imports.import_graph(build_for_commit(spark, tables_dir, commit), scan_sources(spark, tables_dir, commit), roots)
+
+
+def cross_file_calls(spark: SparkSession, tables_dir: str, commit: str = BASE_COMMIT,
+                     roots: Sequence[str] = imports.SOURCE_ROOTS) -> DataFrame:
+    """Calls of functions in other files.  Excluded files are parsed too, since
+    ``__init__.py`` files pass names on, but their calls and functions don't count."""
+    found = discovery.is_python_source(F.col("file_path")) & (F.col("repo_commit") == commit)
+    sources = _sources(spark, tables_dir).where(found).select("repo_commit", "file_path", "content").distinct()
+    return imports.cross_file_calls(CpgBuild(discovery.decode_sources(sources)), sources.select("file_path"),
+                                    ~discovery.is_excluded(F.col("file_path")), roots)
