@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cpgspark.operators import audit, graph_algos, graph_queries as Q, metadata_queries as M
-from cpgspark.operators import incremental, similarity
+from cpgspark.operators import incremental, similarity, store_audit
 from cpgspark.plans.extraction import BASE_COMMIT, LATER_COMMIT, build_for_commit, decoded_sources, \
     selected_sources
-from cpgspark.session import checkpoint_root, new_work_dir
+from cpgspark.session import checkpoint_root, new_work_dir, written
 from cpgspark.sources.tables import read_table
 
 
@@ -209,6 +209,18 @@ def audit_accuracy(spark, d, commit: str = BASE_COMMIT, diff_dir: str | None = N
     return audit.audit_summary(compared)
 
 
+def audit_stores(spark, d, commit: str = BASE_COMMIT, findings_dir: str | None = None):
+    """What is missing, changed or left over in the stores, per file, against a fresh build.
+    Each such node and edge is written to ``findings_dir``, a new folder (by default one under
+    the shared work folder)."""
+    build = build_for_commit(spark, d, commit).store_edges()
+    nodes, edges, state = _nodes(spark, d), _edges(spark, d), _state(spark, d)
+    files = written(store_audit.audited_files(build, selected_sources(spark, d, commit), [nodes, edges, state]))
+    findings_dir = findings_dir or new_work_dir(spark, "audit_stores")
+    store_audit.findings(build, files, nodes, edges).write.parquet(findings_dir)
+    return store_audit.audit_report(build, files, spark.read.parquet(findings_dir), state)
+
+
 def identical_files(spark, d, commit: str = BASE_COMMIT):
     return similarity.identical_files(decoded_sources(spark, d, commit))
 
