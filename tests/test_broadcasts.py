@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from cpgspark.plans import stores
 from cpgspark.schemas import TABLE_SCHEMAS
+from cpgspark.sources.tables import read_table
+from cpgspark.streaming import jobs
 
 SOURCE = "def load_row(key):\n    row = open(key)\n    print(row)\n    return row\n\n\ndef run(key):\n    return load_row(key)\n"
 
@@ -46,3 +48,10 @@ def tables(spark, work_dir) -> str:
 
 def test_audit_of_the_stores(spark, tables):
     assert joins_without_broadcast(stores.audit_stores(spark, tables))
+
+
+def test_events_of_a_micro_batch(spark, tables, work_dir, monkeypatch):
+    published = []
+    monkeypatch.setattr(jobs, "publish_batch", lambda spark, events, *_: published.append(events))
+    jobs.build_batch_writer(work_dir, "2026-03-02T00:00:00+00:00", None)(read_table(spark, tables, "source_files"), 0)
+    assert joins_without_broadcast(published[0])
