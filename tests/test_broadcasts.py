@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import DataFrame
 
-from cpgspark.plans import stores
+from cpgspark.plans import extraction, stores
 from cpgspark.schemas import TABLE_SCHEMAS
 from cpgspark.sources.tables import read_table
 from cpgspark.streaming import jobs
@@ -55,3 +55,7 @@ def test_events_of_a_micro_batch(spark, tables, work_dir, monkeypatch):
     monkeypatch.setattr(jobs, "publish_batch", lambda spark, events, *_: published.append(events))
     jobs.build_batch_writer(work_dir, "2026-03-02T00:00:00+00:00", None)(read_table(spark, tables, "source_files"), 0)
     assert joins_without_broadcast(published[0])
+
+
+def test_graph_changes_between_commits(spark, tables):
+    assert joins_without_broadcast(extraction.file_graph_delta(spark, tables))
