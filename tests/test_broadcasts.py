@@ -8,6 +8,7 @@ import io
 import pytest
 from pyspark.sql import DataFrame
 
+from cpgspark.operators.publish import encode_events
 from cpgspark.plans import extraction, stores
 from cpgspark.schemas import TABLE_SCHEMAS
 from cpgspark.sources.tables import read_table
@@ -59,3 +60,8 @@ def test_events_of_a_micro_batch(spark, tables, work_dir, monkeypatch):
 
 def test_graph_changes_between_commits(spark, tables):
     assert joins_without_broadcast(extraction.file_graph_delta(spark, tables))
+
+
+def test_events_of_a_build(spark, tables):
+    events = encode_events(extraction.build_for_commit(spark, tables), "2026-03-02T00:00:00+00:00")
+    assert joins_without_broadcast(events)
