@@ -65,3 +65,7 @@ def test_graph_changes_between_commits(spark, tables):
 def test_events_of_a_build(spark, tables):
     events = encode_events(extraction.build_for_commit(spark, tables), "2026-03-02T00:00:00+00:00")
     assert joins_without_broadcast(events)
+
+
+def test_paths_of_untrusted_values(spark, tables):
+    assert joins_without_broadcast(extraction.taint_paths(spark, tables))
