@@ -69,3 +69,7 @@ def test_events_of_a_build(spark, tables):
 
 def test_paths_of_untrusted_values(spark, tables):
     assert joins_without_broadcast(extraction.taint_paths(spark, tables))
+
+
+def test_families_of_copies(spark, tables):
+    assert joins_without_broadcast(stores.copy_clusters(spark, tables))
