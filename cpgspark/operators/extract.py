@@ -19,6 +19,7 @@ another file's.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -37,6 +38,8 @@ LOOP_KINDS = ("For", "AsyncFor", "While")
 FUNCTION_KINDS = ("FunctionDef", "AsyncFunctionDef")
 EDGE_TYPES = ("AST", "CFG", "DFG", "CALL")
 TRACE_LIMIT = 2000
+# Characters of source text whose syntax rows one partition holds on average.
+PARTITION_CHARS = 4_000_000
 
 
 def _edges(df: DataFrame, edge_type: str, src: str, dst: str, var: str | None = None,
@@ -92,9 +95,14 @@ class CpgBuild:
         are written once to the shared checkpoint folder (a reliable
         checkpoint, which survives executor loss and keeps the partitioning)
         and every branch reads them back.  Each file is parsed exactly once.
+        Since all later work keeps this partitioning, the number of partitions
+        grows with the text, so that a task's memory does not.
         """
         parsable = self.decoded.where(F.col("text").isNotNull())
-        return keep_partitioned(syntax_rows(parsable).repartition(*FILE_KEY))
+        chars = parsable.agg(F.sum(F.length("text"))).first()[0] or 0
+        at_least = int(parsable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(at_least, math.ceil(chars / PARTITION_CHARS))
+        return keep_partitioned(syntax_rows(parsable).repartition(partitions, *FILE_KEY))
 
     def store_edges(self) -> "CpgBuild":
         """Write the edges once, for jobs in which several outputs read them."""

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from cpgspark.operators import extract
 from tests.helpers import build_from_texts, rows_of
 
 SAMPLE = '''def total(prices):
@@ -229,3 +230,13 @@ def test_endpoints_exist_and_partitioning_does_not_matter(spark, small_dir):
     assert nodes_a == nodes_b and edges_a == edges_b
     for path, _, src, dst in edges_a:
         assert (path, src) in nodes_a and (path, dst) in nodes_a
+
+
+def test_partitions_grow_with_the_text(spark, monkeypatch):
+    texts = {f"pkg/m{i}.py": SAMPLE for i in range(20)}
+    few = build_from_texts(spark, texts)
+    assert few.syntax.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(extract, "PARTITION_CHARS", len(SAMPLE))
+    many = build_from_texts(spark, texts)
+    assert many.syntax.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, many.outcomes.collect())) == sorted(map(tuple, few.outcomes.collect()))
