@@ -73,3 +73,7 @@ def test_paths_of_untrusted_values(spark, tables):
 
 def test_families_of_copies(spark, tables):
     assert joins_without_broadcast(stores.copy_clusters(spark, tables))
+
+
+def test_metadata_of_files(spark, tables):
+    assert joins_without_broadcast(extraction.file_metadata(spark, tables))
