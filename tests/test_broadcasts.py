@@ -77,3 +77,7 @@ def test_families_of_copies(spark, tables):
 
 def test_metadata_of_files(spark, tables):
     assert joins_without_broadcast(extraction.file_metadata(spark, tables))
+
+
+def test_stored_calls(spark, tables):
+    assert joins_without_broadcast(stores.call_paths(spark, tables))
